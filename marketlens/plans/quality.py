@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import day_first_date, line_revenue, text_length
-from marketlens.session import output_dir
+from marketlens.session import output_dir, run_concurrently
 from marketlens.sources.schemas import (
     FOREIGN_KEYS,
     ORIGIN_LIMIT_AFTER,
@@ -188,12 +188,14 @@ def exact_duplicate_removal(spark: SparkSession, source, output: str | None = No
     """Store the distinct rows of every table; report rows in, out and removed per table."""
     t = Tables.of(spark, source)
     target = output_dir(spark, "exact_duplicate_removal", output)
-    counts = []
-    for name in TABLES:
+
+    def one(name: str) -> tuple:
         _all_distinct(t, name).write.parquet(f"{target}/{name}")
         rows_in = t.raw(name).count()
         rows_out = spark.read.parquet(f"{target}/{name}").count()
-        counts.append((name, rows_in, rows_out, rows_in - rows_out))
+        return (name, rows_in, rows_out, rows_in - rows_out)
+
+    counts = run_concurrently(one, list(TABLES))
     return spark.createDataFrame(counts, "table_name STRING, rows_in BIGINT, rows_out BIGINT, rows_removed BIGINT")
 
 
@@ -245,8 +247,8 @@ def validated_table_snapshot(spark: SparkSession, source, output: str | None = N
     """
     t = Tables.of(spark, source)
     target = output_dir(spark, "validated_table_snapshot", output)
-    summaries = []
-    for name in STORE_TABLES:
+
+    def one(name: str) -> DataFrame:
         spec = TABLES[name]
         flagged = _flag_rows(t, name)
         flagged.write.parquet(f"{target}/_flagged/{name}")
@@ -262,7 +264,7 @@ def validated_table_snapshot(spark: SparkSession, source, output: str | None = N
         )
         stored.where(~bad).select(*spec.columns).write.parquet(f"{target}/clean/{name}")
         stored.where(bad).select(*spec.columns, rules.alias("rules")).write.parquet(f"{target}/quarantine/{name}")
-        summaries.append(
+        return (
             stored.agg(
                 F.lit(name).alias("table_name"),
                 F.count(F.lit(1)).alias("distinct_rows"),
@@ -272,6 +274,8 @@ def validated_table_snapshot(spark: SparkSession, source, output: str | None = N
                 F.count(F.when(~bad, 1)).alias("rows_clean"),
             ).crossJoin(t.raw(name).agg(F.count(F.lit(1)).alias("rows_in")))
         )
+
+    summaries = run_concurrently(one, STORE_TABLES)
     summary = _union(summaries).select(
         "table_name", "rows_in", "distinct_rows", "key_bad", "orphan", "too_long", "rows_clean"
     )

@@ -53,3 +53,14 @@ def output_dir(spark: SparkSession, job: str, path: str | None = None) -> str:
     if path:
         return path.rstrip("/")
     return f"{shared_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(fn, items, parallelism: int = 8) -> list:
+    """Apply ``fn`` to each item in its own driver thread, so their Spark jobs run side by side.
+
+    Results keep the order of ``items``; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fn, items))

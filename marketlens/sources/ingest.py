@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import output_dir
+from marketlens.session import output_dir, run_concurrently
 from marketlens.sources.schemas import TABLES
 
 
@@ -109,13 +109,15 @@ def raw_table_ingest(spark: SparkSession, source: str, output: str | None = None
     target = output_dir(spark, "raw_table_ingest", output)
     for name in names:
         check_extract(spark, f"{source.rstrip('/')}/{name}.parquet", name)
-    counts = []
-    for name in names:
+
+    def one(name: str) -> tuple:
         df = spark.read.schema(TABLES[name].schema).parquet(f"{source.rstrip('/')}/{name}.parquet")
         df.write.mode("errorifexists").parquet(f"{target}/{name}")
         stored = spark.read.schema(TABLES[name].schema).parquet(f"{target}/{name}")
         src, dst = _fingerprint(df).first(), _fingerprint(stored).first()
         if tuple(src) != tuple(dst):
             raise RuntimeError(f"{name}: stored table differs from its source ({tuple(src)} vs {tuple(dst)})")
-        counts.append((name, int(src["n"]), int(dst["n"])))
+        return (name, int(src["n"]), int(dst["n"]))
+
+    counts = run_concurrently(one, names)
     return spark.createDataFrame(counts, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
