@@ -147,7 +147,7 @@ ORDER BY year, month
 def monthly_sales_trend(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, months: int = 24) -> DataFrame:
     """Monthly revenue from ``as_of`` minus ``months`` on, beside the previous month with sales."""
     t = Tables.of(spark, source)
-    orders = t.clean("order_headers").where(F.col("order_date") >= months_before(as_of, months))
+    orders = t.clean("order_headers", ["order_id", "order_date"]).where(F.col("order_date") >= months_before(as_of, months))
     monthly = (
         order_lines(t, orders)
         .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
@@ -182,7 +182,8 @@ def customers_without_orders(spark: SparkSession, source) -> DataFrame:
     :func:`customers_without_orders_null_aware`.
     """
     t = Tables.of(spark, source)
-    ordered = t.raw("order_headers").select("customer_id").where(F.col("customer_id").isNotNull())
+    # Distinct ids, combined map-side: the guest account's many orders become one row per task.
+    ordered = t.raw("order_headers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return t.clean("customers").join(ordered, "customer_id", "left_anti")
 
 
@@ -202,7 +203,7 @@ def customer_category_sales(t: Tables) -> DataFrame:
     """
     products = t.clean("products").select("product_id", "category_id")
     return (
-        order_lines(t)
+        order_lines(t, order_columns=["order_id", "customer_id"])
         .select("customer_id", "product_id", "rev")
         .where(F.col("customer_id").isNotNull())
         .join(products, "product_id")
@@ -386,7 +387,7 @@ def top_sellers(spark: SparkSession, source, n: int = 5) -> DataFrame:
     t = Tables.of(spark, source)
     sellers = t.clean("sellers").select("seller_id", "seller_name")
     revenue = (
-        order_lines(t)
+        order_lines(t, order_columns=["order_id", "seller_id"])
         .groupBy("seller_id")
         .agg(F.sum("rev").alias("rev"))
         .join(sellers.select("seller_id"), "seller_id", "left_semi")
@@ -395,7 +396,7 @@ def top_sellers(spark: SparkSession, source, n: int = 5) -> DataFrame:
     )
     # At most n rows: safe to broadcast against all orders.
     outcomes = (
-        t.clean("order_headers")
+        t.clean("order_headers", ["order_id", "seller_id", "order_status"])
         .join(F.broadcast(revenue.select("seller_id")), "seller_id")
         .groupBy("seller_id")
         .agg(
@@ -478,7 +479,7 @@ def product_return_rates(spark: SparkSession, source) -> DataFrame:
     order's counts, so no line-by-shipment product is materialised.
     """
     t = Tables.of(spark, source)
-    per_line = order_lines(t).join(shipment_rollup(t), "order_id")
+    per_line = order_lines(t, order_columns=["order_id"]).join(shipment_rollup(t), "order_id")
     per_product = per_line.groupBy("product_id").agg(
         F.sum("n_ship").alias("line_count"), F.sum("n_returned").alias("total_returned")
     )
@@ -514,7 +515,7 @@ def inactive_sellers(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, mo
     t = Tables.of(spark, source)
     recent = t.raw("order_headers").where(F.col("order_date") >= months_before(as_of, months))
     inactive = not_in(t.clean("sellers").select("seller_id"), "seller_id", recent, "seller_id")
-    per_seller = order_lines(t).groupBy("seller_id").agg(
+    per_seller = order_lines(t, order_columns=["order_id", "seller_id", "order_date"]).groupBy("seller_id").agg(
         F.max("order_date").alias("last_sale_date"), F.max("rev").alias("largest")
     )
     return per_seller.join(inactive, "seller_id").select(
@@ -536,7 +537,7 @@ GROUP BY 1
 def customer_segments(spark: SparkSession, source, more_than: int = 5, returned_status: str = "returned") -> DataFrame:
     """Label full names 'Returning' or 'New' by their lines on returned orders."""
     t = Tables.of(spark, source)
-    per_customer = order_lines(t).groupBy("customer_id").agg(
+    per_customer = order_lines(t, order_columns=["order_id", "customer_id", "order_status"]).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), count_if(F.col("order_status") == returned_status).alias("r")
     )
     per_name = (
@@ -595,7 +596,7 @@ def shipping_provider_revenue(spark: SparkSession, source) -> DataFrame:
     pairs as its order has lines.
     """
     t = Tables.of(spark, source)
-    per_order = order_rollup(t).join(t.clean("order_headers").select("order_id"), "order_id")
+    per_order = order_rollup(t).join(t.clean("order_headers", ["order_id"]), "order_id")
     pairs = t.clean("shipments").join(per_order, "order_id")
     days = F.datediff("return_date", "shipping_date")
     both = F.col("return_date").isNotNull() & F.col("shipping_date").isNotNull()
@@ -646,7 +647,7 @@ def revenue_decline(spark: SparkSession, source, base_year: int = 2022, year: in
     """
     t = Tables.of(spark, source)
     lo, hi = min(base_year, year), max(base_year, year)
-    orders = t.clean("order_headers").where(
+    orders = t.clean("order_headers", ["order_id", "order_date"]).where(
         (F.col("order_date") >= F.lit(f"{lo}-01-01").cast("date")) & (F.col("order_date") < F.lit(f"{hi + 1}-01-01").cast("date"))
     )
     weighted = (
