@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import as_double, count_if, full_name, percentage
+from marketlens.functions.columns import as_double, count_if
 from marketlens.operators.ranking import global_rank
 from marketlens.plans.common import DEFAULT_AS_OF, lines, order_lines, order_rollup
 from marketlens.plans.reports import SQL_DISTINCT, state_category_sales

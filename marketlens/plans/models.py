@@ -63,8 +63,8 @@ def labelled_lines(t: Tables) -> DataFrame:
     )
 
 
-def _rate(train: DataFrame, key: str, prior: F.Column, weight: float = 20.0) -> DataFrame:
-    """Smoothed return rate per ``key``: (returns + weight × prior) / (lines + weight)."""
+def _rate(train: DataFrame, key: str) -> DataFrame:
+    """Returns and lines per ``key``, the counts behind its smoothed return rate."""
     return train.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("returned").alias(f"_r_{key}"), F.count(F.lit(1)).alias(f"_n_{key}")
     )
@@ -84,7 +84,7 @@ def _with_rates(df: DataFrame, rates: dict[str, DataFrame], prior: float, weight
 def fit_return_model(train: DataFrame):
     """Fit the return model on closed lines; returns (model, rate tables, base rate)."""
     prior = float(train.agg(F.avg("returned")).first()[0] or 0.0)
-    rates = {k: _rate(train, k, F.lit(prior)) for k in ["product_id", "seller_id", "customer_id", "category_id"]}
+    rates = {k: _rate(train, k) for k in ["product_id", "seller_id", "customer_id", "category_id"]}
     features = _with_rates(train, rates, prior)
     pipeline = Pipeline(
         stages=[
@@ -148,7 +148,10 @@ def forecast_from_monthly(monthly: DataFrame, last_month: int) -> DataFrame:
     """
     target = last_month + 1
     m = F.col("m")
-    s = lambda cond: F.sum(F.when(cond, F.col("units")).otherwise(F.lit(0.0)))
+
+    def s(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, F.col("units")).otherwise(F.lit(0.0)))
+
     per_product = monthly.groupBy("product_id").agg(
         s(m == last_month).alias("m1"),
         s(m == last_month - 1).alias("m2"),

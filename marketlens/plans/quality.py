@@ -137,6 +137,20 @@ FROM {table} WHERE length(rtrim({column}, ' ')) > {limit}"""
 
 
 # ---------------------------------------------------------------------------
+def evolve_schema(df: DataFrame, retype: dict | None = None, add: dict | None = None) -> DataFrame:
+    """Change column types or limits, or add NULL-filled columns, keeping every row.
+
+    ``retype`` maps a column to ``(type, metadata)``; a text limit is kept as
+    ``{"max_length": n}`` metadata.  ``add`` maps a new column to its type.
+    """
+    out = df
+    for col, (dtype, metadata) in (retype or {}).items():
+        out = out.withColumn(col, F.col(col).cast(dtype).alias(col, metadata=metadata or {}))
+    for col, dtype in (add or {}).items():
+        out = out.withColumn(col, F.lit(None).cast(dtype))
+    return out
+
+
 def seller_origin_widening(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Store sellers with the origin limit widened from 5 to 15 characters; report which origins fit each.
 
@@ -145,9 +159,7 @@ def seller_origin_widening(spark: SparkSession, source, output: str | None = Non
     """
     t = Tables.of(spark, source)
     target = output_dir(spark, "seller_origin_widening", output)
-    widened = t.raw("sellers").withColumn(
-        "origin", F.col("origin").alias("origin", metadata={"max_length": ORIGIN_LIMIT_AFTER})
-    )
+    widened = evolve_schema(t.raw("sellers"), retype={"origin": ("string", {"max_length": ORIGIN_LIMIT_AFTER})})
     widened.write.parquet(f"{target}/sellers")
     stored = spark.read.parquet(f"{target}/sellers")
     length = text_length(F.col("origin"))

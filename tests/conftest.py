@@ -7,11 +7,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
-from marketlens.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from marketlens.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="marketlens-tests")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-tests-"))

@@ -8,7 +8,10 @@ import duckdb
 def serial_decisions(folder: str) -> dict[int, tuple[str, int | None, int | None]]:
     """request_seq -> (status, level_before, level_after), deciding one request at a time."""
     con = duckdb.connect()
-    q = lambda sql: con.execute(sql.replace("{d}", folder)).fetchall()
+
+    def q(sql: str) -> list:
+        return con.execute(sql.replace("{d}", folder)).fetchall()
+
     levels = dict(q("SELECT product_id, max(stock) FROM '{d}/inventory.parquet' WHERE stock IS NOT NULL AND product_id IS NOT NULL GROUP BY 1"))
     products = {r[0] for r in q("SELECT product_id FROM '{d}/products.parquet'")}
     customers = {r[0] for r in q("SELECT customer_id FROM '{d}/customers.parquet'")}

@@ -1,7 +1,5 @@
 """Approximate queries within their error bounds; models checked on held-out and hand-built data."""
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
