@@ -625,7 +625,7 @@ REVENUE_DECLINE_SQL = SQL_DISTINCT + """
   GROUP BY oi.product_id
 ), k AS (
   SELECT product_id, base, later,
-         ((later - base) * 10000)::HUGEINT AS num, (base * 100)::HUGEINT AS b
+         ((later - base) * 1000000)::HUGEINT AS num, (base * 100)::HUGEINT AS b
   FROM y WHERE base IS NOT NULL AND later IS NOT NULL AND base > later
 )
 SELECT product_id, base::DOUBLE AS last_year_revenue, later::DOUBLE AS current_year_revenue,
@@ -662,7 +662,8 @@ def revenue_decline(spark: SparkSession, source, base_year: int = 2022, year: in
         .join(t.clean("products").select("product_id"), "product_id", "left_semi")
         .where(F.col("base").isNotNull() & F.col("later").isNotNull() & (F.col("base") > F.col("later")))
     )
-    num = ((F.col("later") - F.col("base")) * 10000).cast("decimal(38,0)")
+    # In cents: ratio × 100 = (later − base) × 10000 / base, as exact integers.
+    num = ((F.col("later") - F.col("base")) * 1000000).cast("decimal(38,0)")
     b = (F.col("base") * 100).cast("decimal(38,0)")
     rounded = F.expr("(2 * abs(_num) + abs(_b)) div (2 * abs(_b))")
     ratio = F.when(F.col("_b") != 0, F.signum(F.col("_num")) * F.signum(F.col("_b")) * rounded.cast("double") / 100)
