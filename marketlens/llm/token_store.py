@@ -161,7 +161,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     sizes = segments.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # a row for each part of the store
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    documents = segments.mapInArrow(_documents, DOCUMENTS).join(bases, "part")
+    documents = segments.mapInArrow(_documents, DOCUMENTS).join(F.broadcast(bases), "part")
     return documents.select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids")
 
 
