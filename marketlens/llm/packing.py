@@ -32,6 +32,11 @@ def piece_lengths(n_tokens: int, context: int) -> list[int]:
     return [context] * whole + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
+def _batch(columns: tuple[list, ...]) -> pa.RecordBatch:
+    arrays = [pa.array(column, kind) for column, kind in zip(columns, PIECE_TYPES.types)]
+    return pa.RecordBatch.from_arrays(arrays, schema=PIECE_TYPES)
+
+
 def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer_json: str, context: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -50,9 +55,9 @@ def _pieces(
                 start += length
             size += len(ids)
             if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE_TYPES.types)], schema=PIECE_TYPES)
+                yield _batch(columns)
                 columns, size = ([], [], [], [], []), 0
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE_TYPES.types)], schema=PIECE_TYPES)
+    yield _batch(columns)
 
 
 def pack(

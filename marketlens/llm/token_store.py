@@ -104,7 +104,8 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: in
         gaps = EliasFano.pack(np.array([i - doc_ids[0] for i in doc_ids], dtype=np.uint64)) if known else None
         ids = np.frombuffer(b"".join(texts), "<u4").astype(f"<u{width}").tobytes()
         row = (part, part_start, len(texts), int(ends[-1]), doc_ids[0], gaps, EliasFano.pack(ends), width, ids)
-        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, SEGMENT_TYPES.types)], schema=SEGMENT_TYPES)
+        columns = [pa.array([value], kind) for value, kind in zip(row, SEGMENT_TYPES.types)]
+        return pa.RecordBatch.from_arrays(columns, schema=SEGMENT_TYPES)
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -14,8 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: The characters that count as white space in the tokenizer's own split pattern.
-SPACES = r"\t\n\v\f\r \x85\xa0  -     　"
-LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ"
+SPACES = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 #: White space with the characters after it, less any punctuation behind a plain word. An apostrophe is
 #: left with its word, since it may begin a contraction.
 PIECE = re.compile(f"[{SPACES}]*+[{LETTERS}]++(?=[!-&(-/:-@|])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")

@@ -15,7 +15,7 @@ TEXTS = [
     "  two  spaces\n\n and \t tabs\r\n",
     "it's we'll 'quoted' don't!",
     "a<|endoftext|> b <|endoftext|>c",
-    "naïve Übergröße ça va  wide \x1cfile\x1c sep \x85",
+    "naïve Übergröße ça\u00a0va \u2003wide \x1cfile\x1c sep \x85",
     "日本語のテキスト 😀😀 x",
     "***a*** b%%% c|d|e f.g.h",
     " ",
@@ -34,7 +34,7 @@ def reference():
 
 def test_cached_encoding_equals_one_call(reference):
     encoder = tokens.TextEncoder(open(FILE, encoding="utf-8").read())
-    signs = "ab'stZé  \n\t.,!|$%9 \x1c "
+    signs = "ab'stZé  \n\t.,!|$%9\u00a0\x1c\u2028"
     pick = random.Random(1)
     invented = ["".join(pick.choices(signs, k=pick.randint(1, 40))) for _ in range(3000)]
     for text in TEXTS + invented:
@@ -50,8 +50,7 @@ def test_elias_fano_round_trip_and_select():
         assert [packed[i] for i in range(0, n, 7)] == values[::7]
 
 
-def rows(spark, texts):
-    ids = [9, 3, 3, None, -5, 70, 71, 72, 2**40, 8, 6, 5]
+def rows(spark, texts, ids=(9, 3, 3, None, -5, 70, 71, 72, 2**40, 8, 6, 5)):
     return spark.createDataFrame(
         [(i, t, "x") for i, t in zip(ids, texts)], "doc_id long, text string, length string"
     ).repartition(3)
@@ -73,7 +72,7 @@ def test_store_keeps_every_id_in_order(spark, scratch, reference, monkeypatch):
 
 
 def test_packing_cuts_documents_into_powers_of_two(spark, scratch, reference):
-    got = packing.pack(rows(spark, TEXTS), FILE, f"{scratch}/packed", context=64).collect()
+    got = packing.pack(rows(spark, TEXTS, (None, *range(11))), FILE, f"{scratch}/packed", context=64).collect()
     assert len({r.sequence_id for r in got}) == len(got)
     assert all(r.length <= 64 and r.length & (r.length - 1) == 0 and len(r.ids) == 4 * r.length for r in got)
     texts: dict = {}
