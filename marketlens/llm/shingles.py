@@ -20,15 +20,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 #: Words are runs of bytes other than the space and the characters 9 to 13.
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-#: A number for each byte; A to Z share those of a to z, and white space has 0.
+#: A number for each byte; A to Z share those of a to z.
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
-BYTE_CODES[IS_SPACE] = 0
 
 
-def _hash_block(data: np.ndarray, first_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, first_bytes: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of a block's words; ``first_bytes`` are the places where texts begin."""
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[first_bytes] = inside[first_bytes]
@@ -38,13 +37,14 @@ def _hash_block(data: np.ndarray, first_bytes: np.ndarray) -> tuple[np.ndarray,
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     weights = mix(np.arange(1, place.max() + 2, dtype=np.uint64))[place] | np.uint64(1)
-    return starts, mix(np.add.reduceat(BYTE_CODES[data[starts[0] :]] * weights, starts - starts[0]))
+    return starts, mix(np.add.reduceat(np.where(between, np.uint64(0), BYTE_CODES)[data[starts[0] :]] * weights, starts - starts[0]))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of all texts, and where each text's words begin among them.
 
-    A to Z are lower-cased and nothing else. A missing text has no words.
+    ``between`` tells for each byte value whether it separates words. A to Z are lower-cased and nothing
+    else. A missing text has no words.
     """
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -54,11 +54,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     end = int(bounds[-1])
     while at < end:
         stop = min(at + BLOCK_BYTES, end)
-        while stop < end and not IS_SPACE[data[stop]]:  # a block ends where a word does
-            ahead = np.flatnonzero(IS_SPACE[data[stop : min(stop + BLOCK_BYTES, end)]])
+        while stop < end and not between[data[stop]]:  # a block ends where a word does
+            ahead = np.flatnonzero(between[data[stop : min(stop + BLOCK_BYTES, end)]])
             stop = stop + int(ahead[0]) if len(ahead) else min(stop + BLOCK_BYTES, end)
         firsts = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, stop)] - at
-        found, codes = _hash_block(data[at:stop], firsts)
+        found, codes = _hash_block(data[at:stop], firsts, between)
         places.append(found + at)
         hashes.append(codes)
         at = stop
