@@ -26,8 +26,9 @@ def test_held_out_example_pages():
     field, right, total = default_field(), 0, 0
     for parts in example_pages(100, seed=99):
         blocks = page_blocks("".join(markup for markup, _ in parts))
-        want = " ".join(b.text for markup, main in parts if main for b in page_blocks(markup))
-        got = " ".join(b.text for b, main in zip(blocks, field.main_blocks(blocks)) if main)
-        right += got == want
+        # Text behind an unclosed paragraph belongs to the same block, so parts are compared without spaces.
+        want = "".join(b.text for markup, main in parts if main for b in page_blocks(markup))
+        got = "".join(b.text for b, main in zip(blocks, field.main_blocks(blocks)) if main)
+        right += got.replace(" ", "") == want.replace(" ", "")
         total += 1
     assert right >= 0.9 * total
