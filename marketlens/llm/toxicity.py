@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.labelled import SAMPLE_TEXT_CHARS, fold, labelled_sample
 
 #: Toxic and unlabelled documents used for fitting, at most.
-TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3000, 9000
+TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2000, 6000
 #: A word also counts as its first so many letters, so that the inflected forms of a stem count together.
 STEMS = (5, 6, 7)
 #: A stem counts if it is in so many sampled toxic texts, or in a hundredth of them if that is more.
@@ -75,27 +76,30 @@ def _softplus(x: np.ndarray) -> np.ndarray:
 
 def train(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
     """Fit the weights with Adam on all sampled texts in every step."""
-    counts = [stem_counts(text) for text in toxic + unlabelled]
-    in_toxic, in_others = (Counter(stem for stems, _ in part for stem in stems) for part in (counts[: len(toxic)], counts[len(toxic) :]))
+    in_toxic = Counter(stem for text in toxic for stem in stem_counts(text)[0])
     least = max(LEAST_TEXTS, len(toxic) // 100)
+    in_toxic = {stem: n for stem, n in in_toxic.items() if n >= least}
+    in_others = Counter(stem for text in unlabelled for stem in stem_counts(text)[0] if stem in in_toxic)
     more = 1.5 * len(toxic) / max(1, len(unlabelled))  # as often again as in unlabelled texts, and half more
-    chosen = sorted(stem for stem, n in in_toxic.items() if n >= least and n > more * in_others[stem])
+    chosen = sorted(stem for stem, n in in_toxic.items() if n > more * in_others[stem])
     place = {stem: i * LEVELS for i, stem in enumerate(chosen)}
+    n_texts = len(toxic) + len(unlabelled)
     texts, cells = [], []
-    for i, (stems, n_words) in enumerate(counts):
+    for i, text in enumerate(chain(toxic, unlabelled)):
+        stems, n_words = stem_counts(text)
         for stem in stems.keys() & place.keys():
             reached = levels(stems[stem], n_words)
             texts += [i] * reached
             cells += range(place[stem], place[stem] + reached)
     row, col = np.array(texts, np.int64), np.array(cells, np.int64)
     n_cells = len(chosen) * LEVELS
-    is_toxic = np.arange(len(counts)) < len(toxic)
+    is_toxic = np.arange(n_texts) < len(toxic)
     share = np.where(is_toxic, 1 / len(toxic), 1 / max(1, len(unlabelled)))
     weights = np.zeros(n_cells + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        logits = np.bincount(row, weights[col], len(counts)) + weights[-1]
+        logits = np.bincount(row, weights[col], n_texts) + weights[-1]
         p = 1 / (1 + np.exp(-logits))
         as_clean = share * _softplus(logits)
         clean_risk = as_clean[~is_toxic].sum() - prior * as_clean[is_toxic].sum()
