@@ -3,9 +3,9 @@
 Two documents link when their shingle sets are similar enough; linked documents form classes.
 
 1. *Partition similar documents into groups.* Each set is cut by hash into a few more parts than two similar
-   sets can differ in, so similar sets agree in at least one part. Sets that share a part with the same
-   least set form a group, and whatever else shares a part with a group's member becomes a query of it.
-   Texts that merely have a passage in common rarely agree in a whole part and are left at this point.
+   sets can differ in, so similar sets agree in several parts. Sets that share a part with the same least
+   set form a group, and each set that has enough parts in common with a group's members is a query of it.
+   Texts that merely have a passage in common rarely agree in whole parts and are left at this point.
 2. *Store each group's token union.* A group's sets lie together as a sparse matrix, from each token of the
    union to the sets that have it. Large groups are split into blocks of bounded size.
 3. *Bound, then open.* A query can only be similar to a member if enough of its tokens lie in the union.
@@ -29,6 +29,8 @@ from marketlens.llm.shingles import mix, shingle_sets
 from marketlens.operators.components import connected_components
 from marketlens.session import output_dir
 
+#: Parts that two similar sets share at least. More parts are cut for it, but fewer sets meet by chance.
+SHARED_PARTS = 3
 #: Shingles in a block of a group, at most, unless one set has more.
 BLOCK_TOKENS = 500_000
 #: Sets that a task remembers, to write the parts of copies once.
@@ -57,13 +59,14 @@ def _set_key(tokens: np.ndarray) -> int | None:
 
 
 def part_keys(tokens: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
-    """Keys of the set's parts. Any two sets with a Jaccard similarity of ``percent`` or more share one.
+    """Keys of the set's parts. Any two different sets with a Jaccard similarity of ``percent`` or more have
+    at least ``SHARED_PARTS`` keys in common.
 
     ``bounds`` starts as [1] and gathers the least sizes of classes so wide that two similar sets are in the
     same class or in neighbouring ones; a set has parts for its own class and the next.
     Two similar sets of at most u tokens differ in at most d = 2u (100 - percent) / (100 + percent) tokens.
-    Of d + 1 + spare parts at least 1 + spare are thus equal. Empty parts get no key, as they would match
-    most sets; only a set with more than ``spare`` empty parts needs them.
+    Of d + spare parts at least ``spare`` are thus equal. Empty parts get no key, as they would match most
+    sets; only a set with so many of them that too few equal parts could be left has keys for them.
     """
     while len(bounds) < 3 or bounds[-3] <= len(tokens):
         bounds.append(bounds[-1] * 100 // percent + 1)
@@ -72,21 +75,23 @@ def part_keys(tokens: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray
     codes = mix(tokens)
     for size_class in (own, own + 1):
         differ = 2 * (bounds[size_class + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = 0 if differ == 0 else 1 if differ < 4 else 2 + 3 * differ // 100
-        n_parts = differ + 1 + spare
+        if differ == 0:
+            continue  # in this class only equal sets are similar
+        spare = SHARED_PARTS + 2 + differ // 10
+        n_parts = differ + spare
         part = (tokens % np.uint64(n_parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         part = part[order]
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         content = np.add.reduceat(codes[order], starts)
         part = part[starts]
-        if n_parts - len(part) > spare:
+        if n_parts - len(part) > spare - SHARED_PARTS:
             empty = np.setdiff1d(np.arange(n_parts), part)
             part = np.concatenate([part, empty])
             content = np.concatenate([content, np.zeros(len(empty), np.uint64)])
         place = part.astype(np.uint64) * np.uint64(4096) + np.uint64(size_class)
         keys.append(mix(content + mix(place)))
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
 def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -243,17 +248,16 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 def _units(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set the blocks that it is a member or a query of."""
-    groups = shared.groupBy("set_key").agg(F.min("leader").alias("grp")).join(sets, "set_key")
-    sizes = groups.groupBy("grp").agg(F.sum("n_shingles").alias("tokens"))
-    blocks = F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("blocks")
-    sizes = sizes.select("grp", blocks)
-    placed = shared.join(groups.select("set_key", "grp"), "set_key").select("part", "set_key", "grp")
-    mixed = placed.groupBy("part").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
-    between = placed.join(mixed.select("part"), "part")
-    others = between.select("part", F.col("grp").alias("other")).distinct()
-    queries = between.join(others, "part").where("other != grp").select("set_key", F.col("other").alias("grp"))
-    own = groups.select("set_key", "grp")
-    queries = queries.union(own).distinct()
+    groups = shared.groupBy("set_key").agg(F.min("leader").alias("grp"))
+    placed = shared.join(groups, "set_key").select("part", "set_key", "grp")
+    present = placed.groupBy("part", F.col("grp").alias("other")).agg(F.count("*").alias("n"))
+    # A set asks the groups, its own included, that have enough of its parts in other sets.
+    met = placed.join(present, "part").where((F.col("other") != F.col("grp")) | (F.col("n") > 1))
+    queries = met.groupBy("set_key", "grp", "other").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_PARTS)
+    queries = queries.select("set_key", F.col("grp").alias("own_grp"), F.col("other").alias("grp"))
+    own = queries.select("set_key", F.col("own_grp").alias("grp")).distinct()
+    sizes = own.join(sets, "set_key").groupBy("grp").agg(F.sum("n_shingles").alias("tokens"))
+    sizes = sizes.select("grp", F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("blocks"))
 
     # A large group has as many chunks of queries as it has blocks of members.
     def unit(block, chunk):
