@@ -144,7 +144,9 @@ def forecast_from_monthly(monthly: DataFrame, last_month: int) -> DataFrame:
     The level is a weighted mean of the last three months (0.5, 0.3, 0.2;
     months without sales count as 0).  It is scaled by a seasonal factor:
     the same calendar month a year before over the mean month of that year,
-    both smoothed by one unit and capped to [0.5, 2].
+    both smoothed by one unit and kept within [0.5, 2], as one year's month
+    is a noisy guide.  Returns booked as negative units can pull the level
+    below zero; the forecast is then 0.
     """
     target = last_month + 1
     m = F.col("m")
@@ -168,7 +170,7 @@ def forecast_from_monthly(monthly: DataFrame, last_month: int) -> DataFrame:
         F.lit(target).alias("m"),
         level.alias("level"),
         factor.alias("seasonal_factor"),
-        (level * factor).alias("forecast_units"),
+        F.greatest(level * factor, F.lit(0.0)).alias("forecast_units"),
         (F.col("last_12") / 12).alias("mean_monthly_units"),
     )
 

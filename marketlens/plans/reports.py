@@ -8,7 +8,7 @@ as DOUBLE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import as_double, count_if, day_first_date, full_name, months_before, percentage
@@ -423,8 +423,8 @@ FROM (
   SELECT p.product_id, p.product_name,
          sum(oi.quantity * oi.price_per_unit - p.cogs * oi.quantity)::DOUBLE AS profit,
          CASE WHEN sum(oi.quantity * oi.price_per_unit) = 0 THEN NULL
-              ELSE sum(oi.quantity * oi.price_per_unit - p.cogs * oi.quantity)::DOUBLE
-                   / sum(oi.quantity * oi.price_per_unit)::DOUBLE * 100 END AS profit_margin
+              ELSE (sum(oi.quantity * oi.price_per_unit - p.cogs * oi.quantity) * 100)::BIGINT::DOUBLE
+                   / (sum(oi.quantity * oi.price_per_unit) * 100)::BIGINT::DOUBLE * 100 END AS profit_margin
   FROM oi JOIN products p ON oi.product_id = p.product_id
   GROUP BY p.product_id, p.product_name
 ) s
@@ -437,6 +437,8 @@ def product_profit_margin(spark: SparkSession, source) -> DataFrame:
     A product's cost is the same on each of its lines, so lines are summed
     per product first (revenue, and units of lines with a revenue) and the
     cost applied once: profit = revenue − cogs × those units, exactly.
+    Margins divide whole cents, which doubles hold exactly, so equal margins
+    are equal numbers and share a rank.
     """
     t = Tables.of(spark, source)
     per_product = lines(t).groupBy("product_id").agg(
@@ -446,6 +448,10 @@ def product_profit_margin(spark: SparkSession, source) -> DataFrame:
     )
     joined = per_product.join(t.clean("products").select("product_id", "product_name", "cogs"), "product_id")
     profit = F.when((F.col("n_rev") > 0) & F.col("cogs").isNotNull(), F.col("rev") - F.col("cogs") * F.col("units"))
+
+    def in_cents(money: str) -> Column:
+        return (F.col(money) * 100).cast("bigint").cast("double")
+
     scored = joined.select(
         "product_id",
         "product_name",
@@ -455,7 +461,7 @@ def product_profit_margin(spark: SparkSession, source) -> DataFrame:
         "product_id",
         "product_name",
         as_double(F.col("profit_exact")).alias("profit"),
-        F.when(F.col("rev") != 0, as_double(F.col("profit_exact")) / as_double(F.col("rev")) * 100).alias("profit_margin"),
+        F.when(F.col("rev") != 0, in_cents("profit_exact") / in_cents("rev") * 100).alias("profit_margin"),
     )
     return global_rank(scored, "profit_margin", "product_rank", ascending=True, nulls_first=False)
 

@@ -62,9 +62,11 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
     spec = TABLES[table]
     if fmt == "csv":
         header = spark.read.options(header=True, **options).csv(path).columns
-        wanted = StructType([f for f in spec.schema.fields if f.name in header])
-        ordered = StructType([wanted[name] for name in header if name in wanted.names])
-        df = spark.read.options(header=True, mode="FAILFAST", **options).schema(ordered).csv(path)
+        unknown = [n for n in header if n not in spec.columns]
+        if unknown:
+            raise SchemaMismatch(f"{table}: undeclared columns {unknown}")
+        ordered = StructType([spec.schema[name] for name in header])
+        df = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **options).schema(ordered).csv(path)
     else:
         names = spark.read.parquet(path).columns
         unknown = [n for n in names if n not in spec.columns]

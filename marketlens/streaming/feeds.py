@@ -9,10 +9,12 @@ hourly windows that no on-time request can still reach.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.sales import path_exists, write_marker
+from marketlens.plans.sales import committed_attempt, path_exists, write_marker
 from marketlens.session import output_dir
 from marketlens.sources.tables import Tables
 from marketlens.streaming.sales_stream import request_stream
@@ -29,8 +31,8 @@ def _versioned_sink(root: str, name: str):
         target = f"{root}/{name}/batch={batch_id:012d}"
         if path_exists(spark, f"{target}/_COMMITTED"):
             return
-        attempt = f"{target}/attempt-{spark.sparkContext.applicationId}"
-        df.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(attempt)
+        attempt = f"{target}/attempt-{uuid.uuid4().hex}"
+        df.withColumn("_batch", F.lit(batch_id)).write.parquet(attempt)
         write_marker(spark, f"{target}/_COMMITTED", {"attempt": attempt})
 
     return write
@@ -45,8 +47,9 @@ def _committed(spark: SparkSession, root: str, name: str) -> list[str]:
     out = []
     for status in fs.listStatus(base):
         folder = status.getPath().toString()
-        if status.isDirectory() and path_exists(spark, f"{folder}/_COMMITTED"):
-            out.append(f"{folder}/attempt-*")
+        attempt = committed_attempt(spark, folder) if status.isDirectory() else None
+        if attempt:
+            out.append(attempt)
     return sorted(out)
 
 
