@@ -19,9 +19,12 @@ from marketlens.sources.tables import Tables
 DEFAULT_AS_OF = "2025-06-30"
 
 
-def lines(t: Tables) -> DataFrame:
-    """Distinct order lines with their revenue ``rev`` (DECIMAL, NULL-able)."""
-    return t.clean("order_items").withColumn("rev", line_revenue())
+def lines(t: Tables, by_key: bool = False) -> DataFrame:
+    """Distinct order lines with their revenue ``rev`` (DECIMAL, NULL-able).
+
+    ``by_key`` spreads them on the line id, for jobs that do not join orders.
+    """
+    return t.clean("order_items", by_key=by_key).withColumn("rev", line_revenue())
 
 
 def order_lines(t: Tables, orders: DataFrame | None = None, order_columns: list[str] | None = None) -> DataFrame:
@@ -34,11 +37,6 @@ def order_lines(t: Tables, orders: DataFrame | None = None, order_columns: list[
     return lines(t).join(o, "order_id")
 
 
-def revenue_sum(col: str = "rev") -> F.Column:
-    """Sum of line revenue, NULLs skipped, NULL when there is none."""
-    return F.sum(col)
-
-
 def order_rollup(t: Tables) -> DataFrame:
     """Per order id: line count, non-NULL revenue count, revenue and units."""
     return lines(t).groupBy("order_id").agg(

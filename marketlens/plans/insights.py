@@ -347,7 +347,7 @@ def price_deviation_lines(spark: SparkSession, source) -> DataFrame:
     t = Tables.of(spark, source)
     priced = t.clean("products").select("product_id", F.col("price").alias("list_price")).where(F.col("list_price").isNotNull())
     return (
-        t.clean("order_items")
+        t.clean("order_items", by_key=True)
         .where(F.col("price_per_unit").isNotNull())
         .join(priced, "product_id")
         .where(F.col("price_per_unit") != F.col("list_price"))
@@ -647,7 +647,7 @@ def heavy_hitter_products(spark: SparkSession, source, share: float = 0.01) -> D
     """
     t = Tables.of(spark, source)
     per_product = (
-        t.clean("order_items", ["order_item_id", "order_id", "product_id"])
+        t.clean("order_items", ["order_item_id", "product_id"], by_key=True)
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("line_count"))

@@ -31,7 +31,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _all_distinct(t: Tables, name: str) -> DataFrame:
     """Distinct rows of a table, computed even where the key promises uniqueness."""
-    return distinct_rows(t.raw(name), TABLES[name].cluster_by)
+    return distinct_rows(t.raw(name), TABLES[name].key)
 
 
 # ---------------------------------------------------------------------------
@@ -79,7 +79,7 @@ def dangling_references(t: Tables, child: str, column: str, parent: str, parents
     pkey = TABLES[parent].key
     parent_rows = _all_distinct(t, parent) if parents_distinct else t.raw(parent)
     keys = parent_rows.select(F.col(pkey).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return t.clean(child).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return t.clean(child, by_key=True).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
 def foreign_key_check(spark: SparkSession, source) -> DataFrame:

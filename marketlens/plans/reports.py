@@ -84,7 +84,7 @@ ORDER BY c.category_id
 def category_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue per category and its share of the revenue of all distinct lines."""
     t = Tables.of(spark, source)
-    per_product = lines(t).groupBy("product_id").agg(F.sum("rev").alias("rev"))
+    per_product = lines(t, by_key=True).groupBy("product_id").agg(F.sum("rev").alias("rev"))
     total = per_product.agg(F.sum("rev").alias("all_rev"))
     per_category = (
         per_product.join(t.clean("products").select("product_id", "category_id"), "product_id")
@@ -441,7 +441,7 @@ def product_profit_margin(spark: SparkSession, source) -> DataFrame:
     are equal numbers and share a rank.
     """
     t = Tables.of(spark, source)
-    per_product = lines(t).groupBy("product_id").agg(
+    per_product = lines(t, by_key=True).groupBy("product_id").agg(
         F.sum("rev").alias("rev"),
         F.sum(F.when(F.col("rev").isNotNull(), F.col("quantity"))).alias("units"),
         F.count("rev").alias("n_rev"),

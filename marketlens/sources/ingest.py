@@ -10,14 +10,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.session import output_dir, run_concurrently
 from marketlens.sources.schemas import TABLES
 
 
+# How CSV extracts are written and read: quotes inside values are doubled,
+# values may hold line breaks and outer spaces, an unquoted empty field is
+# NULL and a quoted one the empty string.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Spark's reader turns every field equal to its NULL marker into NULL, and the
+# default marker is the empty string.  A marker that no text holds keeps a
+# quoted empty string; unquoted empty fields are NULL either way.
+READ_NULL_MARKER = "\u0000"
+
+
 class SchemaMismatch(ValueError):
-    """An extract's columns or types differ from the table's declaration."""
+    """An extract's columns or types differ from the table's declaration.
+
+    ``undeclared`` lists the extract's columns that the table does not have.
+    """
+
+    def __init__(self, message: str, undeclared: list[str] | None = None):
+        super().__init__(message)
+        self.undeclared = undeclared or []
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
@@ -61,17 +84,18 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
     """
     spec = TABLES[table]
     if fmt == "csv":
-        header = spark.read.options(header=True, **options).csv(path).columns
+        options = CSV_FORMAT | {"nullValue": READ_NULL_MARKER} | options
+        header = spark.read.options(**options).csv(path).columns
         unknown = [n for n in header if n not in spec.columns]
         if unknown:
-            raise SchemaMismatch(f"{table}: undeclared columns {unknown}")
+            raise SchemaMismatch(f"{table}: undeclared columns {unknown}", unknown)
         ordered = StructType([spec.schema[name] for name in header])
-        df = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **options).schema(ordered).csv(path)
+        df = spark.read.options(mode="FAILFAST", enforceSchema=False, **options).schema(ordered).csv(path)
     else:
         names = spark.read.parquet(path).columns
         unknown = [n for n in names if n not in spec.columns]
         if unknown:
-            raise SchemaMismatch(f"{table}: undeclared columns {unknown}")
+            raise SchemaMismatch(f"{table}: undeclared columns {unknown}", unknown)
         wanted = StructType([f for f in spec.schema.fields if f.name in names])
         df = spark.read.schema(wanted).parquet(path)
     return apply_defaults(df, table)
@@ -89,6 +113,35 @@ def customer_loads(spark: SparkSession, omitted: DataFrame, present: DataFrame)
     return a.select(*cols).unionByName(b.select(*cols))
 
 
+def load_csv_extracts(
+    spark: SparkSession, extracts: dict[str, str], table: str, output: str | None = None
+) -> DataFrame:
+    """Load several CSV extracts of ``table`` into one typed table, each tagged with its name.
+
+    ``extracts`` maps a name to the extract's path.  Values go to the column
+    their header names, whatever its position; omitted columns get their
+    defaults.  An extract with an undeclared column is refused as a whole and
+    gives no rows.  ``output/loaded`` holds the rows, ``output/refused`` one
+    row per refused extract and undeclared column.
+    """
+    target = output_dir(spark, "load_csv_extracts", output)
+    schema = StructType([StructField("extract", StringType()), *TABLES[table].schema.fields])
+    refused = []
+    loaded = spark.createDataFrame([], schema)
+    for name, path in extracts.items():
+        try:
+            df = read_extract(spark, path, table, fmt="csv")
+        except SchemaMismatch as mismatch:
+            refused += [(name, column) for column in mismatch.undeclared]
+        else:
+            loaded = loaded.unionByName(df.withColumn("extract", F.lit(name)))
+    loaded.write.parquet(f"{target}/loaded")
+    spark.createDataFrame(refused, "extract STRING, undeclared_column STRING").coalesce(1).write.parquet(
+        f"{target}/refused"
+    )
+    return spark.read.schema(schema).parquet(f"{target}/loaded")
+
+
 def _fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two order-independent sums of row hashes (a multiset fingerprint)."""
     cols = [F.col(c) for c in df.columns]

@@ -100,6 +100,19 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
+# Tables that some jobs read beside the ten: a session is recorded when its
+# order is placed and never changed later.
+SIDE_TABLES: dict[str, TableSpec] = {
+    "checkout_sessions": TableSpec(
+        "checkout_sessions",
+        "session_id BIGINT, order_id BIGINT, device STRING, pages_viewed INT, option_changes INT, "
+        "basket_seconds INT, gift BOOLEAN",
+        "session_id",
+        True,
+        "order_id",
+    )
+}
+
 # The eight declared references: (child table, column, parent table).  Each
 # parent is referenced through its first column.
 FOREIGN_KEYS: list[tuple[str, str, str]] = [

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.schemas import TABLES
+from marketlens.sources.schemas import SIDE_TABLES, TABLES
+
+READABLE = TABLES | SIDE_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the declared schema (no inference)."""
-    spec = TABLES[name]
+    spec = READABLE[name]
     return spark.read.schema(spec.schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -50,23 +52,28 @@ class Tables:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
-    def clean(self, name: str, columns: list[str] | None = None) -> DataFrame:
+    def clean(self, name: str, columns: list[str] | None = None, by_key: bool = False) -> DataFrame:
         """Distinct rows of ``name``, optionally of a projection holding its key.
 
+        ``by_key`` spreads the rows on the table's own key instead of the
+        column a later join uses.  Choose it where no such join follows: rows
+        without a value in that column would otherwise all meet in one task.
+
         Rows equal in the key are copies, so the distinct rows of a projection
         that keeps the key are the projections of the distinct rows; projecting
         first lets the scan read only the columns a report needs.
         """
-        spec = TABLES[name]
+        spec = READABLE[name]
         cols = tuple(columns) if columns else tuple(spec.columns)
-        if spec.key not in cols or (spec.cluster_by not in cols):
-            raise ValueError(f"a projection of {name} must keep {spec.key} and {spec.cluster_by}")
-        if cols not in self._clean.setdefault(name, {}):
+        cluster_by = spec.key if by_key else spec.cluster_by
+        if spec.key not in cols or cluster_by not in cols:
+            raise ValueError(f"a projection of {name} must keep {spec.key} and {cluster_by}")
+        if (cols, cluster_by) not in self._clean.setdefault(name, {}):
             df = self.raw(name)
             if columns:
                 df = df.select(*cols)
-            self._clean[name][cols] = df if spec.unique else distinct_rows(df, spec.cluster_by)
-        return self._clean[name][cols]
+            self._clean[name][cols, cluster_by] = df if spec.unique else distinct_rows(df, cluster_by)
+        return self._clean[name][cols, cluster_by]
 
     def replaced(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped for other DataFrames."""

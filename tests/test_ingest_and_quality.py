@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from fixtures import EDGE, write_tables
 from marketlens.functions.columns import day_first_date
 from marketlens.plans import quality
-from marketlens.sources.ingest import SchemaMismatch, customer_loads, raw_table_ingest, read_extract
+from marketlens.sources.ingest import (
+    CSV_FORMAT,
+    SchemaMismatch,
+    customer_loads,
+    load_csv_extracts,
+    raw_table_ingest,
+    read_extract,
+)
+from marketlens.sources.schemas import TABLES
 from marketlens.sources.tables import read_table
 
 
@@ -74,3 +82,21 @@ def test_snapshot_writes_clean_and_quarantine_tables(spark, data_root, scratch):
         bad = spark.read.parquet(f"{out}/quarantine/{name}")
         assert bad.count() == row.distinct_rows - row.rows_clean
         assert bad.where(F.size("rules") == 0).count() == 0
+
+
+def test_csv_extracts_keep_every_value_and_refuse_undeclared_columns(spark, scratch):
+    # Made-up customers whose values are hard to carry in CSV.
+    rows = [
+        (1, "", None, " padded ", 'say "hi"'),
+        (2, "a,b", "line\nbreak", "back\\slash", None),
+        (3, "Zoë", '"', "#hash", "\\\""),
+        (4, None, "cr\r\nlf", "tab\t", "NULL"),
+    ]
+    df = spark.createDataFrame(rows, TABLES["customers"].schema)
+    df.select(*reversed(df.columns)).write.options(**CSV_FORMAT).csv(f"{scratch}/reordered")
+    df.withColumn("nickname", F.lit("x")).write.options(**CSV_FORMAT).csv(f"{scratch}/extra")
+    extracts = {"reordered": f"{scratch}/reordered", "extra": f"{scratch}/extra"}
+    loaded = load_csv_extracts(spark, extracts, "customers", f"{scratch}/out")
+    assert sorted(map(tuple, loaded.drop("extract").collect())) == rows
+    refused = spark.read.parquet(f"{scratch}/out/refused").collect()
+    assert [tuple(r) for r in refused] == [("extra", "nickname")]
