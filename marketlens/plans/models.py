@@ -7,41 +7,61 @@ check held-out accuracy and hand-computed forecasts instead.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans.common import DEFAULT_AS_OF, lines
+from marketlens.session import output_dir
 from marketlens.sources.tables import Tables
 
-OPEN_STATUSES = ["inprogress", "in progress"]
-CLOSED_STATUSES = ["completed", "returned"]
-FEATURES = ["product_rate", "seller_rate", "customer_rate", "category_rate", "log_price", "quantity_f", "discount"]
+OPEN_STATUS = "Inprogress"
+# Outcomes of orders dated from this day on are held out from training.
+HELD_OUT_FROM = "2025-01-01"
+RATE_KEYS = ["product_id", "seller_id", "customer_id", "category_id"]
+BEHAVIOUR = ["pages", "option_changes", "log_seconds", "gift", "phone", "tablet", "no_session"]
+FEATURES = [f"{key}_rate" for key in RATE_KEYS] + ["log_price", "quantity", "discount"] + BEHAVIOUR
 
 
-def _norm_status(col: str) -> F.Column:
-    return F.lower(F.trim(F.col(col)))
+def _sessions(t: Tables) -> DataFrame:
+    """Checkout behaviour per order, averaged over its sessions."""
+    device = F.lower(F.trim("device"))
+    return (
+        t.clean("checkout_sessions")
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.avg("pages_viewed").alias("pages"),
+            F.avg("option_changes").cast("double").alias("option_changes"),
+            # Seconds of 0 or a whole day are recording faults.
+            F.avg(F.when(F.col("basket_seconds").between(1, 86_399), F.log("basket_seconds"))).alias("log_seconds"),
+            F.avg(F.col("gift").cast("double")).alias("gift"),
+            F.avg((device == "phone").cast("double")).alias("phone"),
+            F.avg((device == "tablet").cast("double")).alias("tablet"),
+        )
+    )
 
 
-def labelled_lines(t: Tables) -> DataFrame:
-    """Every distinct line of an existing order with its features' raw inputs and, if known, its outcome.
+def order_line_inputs(t: Tables) -> DataFrame:
+    """Every distinct line of an existing order with what is known when it is placed, and its outcome.
 
-    ``returned`` is 1 when the order is marked returned or any of its
-    shipments is; it is known (``closed``) for completed or returned orders
-    that shipped.  ``open`` marks lines of orders still in progress.
+    ``returned`` is 1 if a shipment of the order is marked 'Returned', and
+    NULL if nothing was shipped.  ``is_open`` marks orders still in progress.
+    Shipments and status feed these two columns only, never an input.
     """
-    ship = (
+    shipped = (
         t.clean("shipments")
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max((_norm_status("delivery_status") == "returned").cast("int")).alias("ship_returned"))
+        .agg(F.max(F.coalesce(F.col("delivery_status") == "Returned", F.lit(False)).cast("int")).alias("returned"))
     )
-    orders = t.clean("order_headers", ["order_id", "customer_id", "seller_id", "order_status"]).join(ship, "order_id", "left")
-    status = _norm_status("order_status")
+    orders = t.clean("order_headers").join(shipped, "order_id", "left").join(_sessions(t), "order_id", "left")
     products = t.clean("products").select("product_id", "category_id", F.col("price").alias("list_price"))
+    price = F.coalesce("price_per_unit", "list_price", F.lit(0)).cast("double")
     return (
         lines(t)
         .join(orders, "order_id")
@@ -49,79 +69,92 @@ def labelled_lines(t: Tables) -> DataFrame:
         .select(
             "order_item_id",
             "order_id",
-            "product_id",
-            "customer_id",
-            "seller_id",
-            "category_id",
-            F.coalesce(F.col("quantity"), F.lit(1)).cast("double").alias("quantity_f"),
-            F.log1p(F.greatest(F.coalesce(F.col("price_per_unit"), F.col("list_price"), F.lit(0)).cast("double"), F.lit(0.0))).alias("log_price"),
-            F.coalesce(F.try_divide(F.col("price_per_unit").cast("double"), F.col("list_price").cast("double")), F.lit(1.0)).alias("discount"),
-            ((status == "returned") | (F.col("ship_returned") == 1)).cast("int").alias("returned"),
-            (status.isin(*CLOSED_STATUSES) & F.col("ship_returned").isNotNull()).alias("closed"),
-            status.isin(*OPEN_STATUSES).alias("open"),
+            "order_date",
+            *RATE_KEYS,
+            F.coalesce("quantity", F.lit(1)).cast("double").alias("quantity"),
+            F.log1p(F.greatest(price, F.lit(0.0))).alias("log_price"),
+            F.coalesce(F.try_divide(price, F.col("list_price").cast("double")), F.lit(1.0)).alias("discount"),
+            *[name for name in BEHAVIOUR if name != "no_session"],
+            F.col("order_status").eqNullSafe(OPEN_STATUS).alias("is_open"),
+            "returned",
         )
     )
 
 
-def _rate(train: DataFrame, key: str) -> DataFrame:
-    """Returns and lines per ``key``, the counts behind its smoothed return rate."""
-    return train.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("returned").alias(f"_r_{key}"), F.count(F.lit(1)).alias(f"_n_{key}")
-    )
-
-
-def _with_rates(df: DataFrame, rates: dict[str, DataFrame], prior: float, weight: float = 20.0) -> DataFrame:
-    out = df
-    for key, name in [("product_id", "product_rate"), ("seller_id", "seller_rate"), ("customer_id", "customer_rate"), ("category_id", "category_rate")]:
-        out = out.join(rates[key], key, "left").withColumn(
-            name,
-            (F.coalesce(F.col(f"_r_{key}"), F.lit(0)) + F.lit(weight * prior))
-            / (F.coalesce(F.col(f"_n_{key}"), F.lit(0)) + F.lit(weight)),
-        )
-    return out
-
-
-def fit_return_model(train: DataFrame):
-    """Fit the return model on closed lines; returns (model, rate tables, base rate)."""
-    prior = float(train.agg(F.avg("returned")).first()[0] or 0.0)
-    rates = {k: _rate(train, k) for k in ["product_id", "seller_id", "customer_id", "category_id"]}
-    features = _with_rates(train, rates, prior)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="returned", maxIter=50, regParam=0.01),
-        ]
+@dataclass
+class ReturnModel:
+    """A fitted return model: past rates per key, mean behaviour for gaps, and the regression."""
+
+    rates: dict[str, DataFrame]
+    base_rate: float
+    usual: dict[str, float]
+    regression: LogisticRegressionModel | None
+
+    def inputs(self, df: DataFrame, weight: float = 50.0) -> DataFrame:
+        """Add the smoothed past rates and fill what was not recorded with its mean."""
+        out = df.withColumn("no_session", F.col("option_changes").isNull().cast("double")).fillna(self.usual)
+        for key in RATE_KEYS:
+            out = out.join(self.rates[key], key, "left").withColumn(
+                f"{key}_rate",
+                (F.coalesce(f"_returned_{key}", F.lit(0)) + F.lit(weight * self.base_rate))
+                / (F.coalesce(f"_lines_{key}", F.lit(0)) + F.lit(weight)),
+            )
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(out)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """``df`` with a ``return_probability``; the base rate where there was nothing to learn from."""
+        if self.regression is None:
+            return df.withColumn("return_probability", F.lit(self.base_rate))
+        scored = self.regression.transform(self.inputs(df))
+        return scored.withColumn("return_probability", vector_to_array("probability")[1])
+
+
+def fit_return_model(past: DataFrame) -> ReturnModel:
+    """Fit the model on past lines with a known outcome.
+
+    Return rates per product, seller, customer and category come from one
+    half of the orders and the regression from the other half, so no line's
+    own outcome is among its inputs.
+    """
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    counted, fitted = past.where(half == 0), past.where(half == 1)
+    gaps = [name for name in BEHAVIOUR if name != "no_session"]
+    means = past.agg(F.avg("returned").alias("returned"), *[F.avg(name).alias(name) for name in gaps]).first()
+    model = ReturnModel(
+        rates={
+            key: counted.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.sum("returned").alias(f"_returned_{key}"), F.count(F.lit(1)).alias(f"_lines_{key}"))
+            for key in RATE_KEYS
+        },
+        base_rate=float(means["returned"] or 0.0),
+        usual={name: float(means[name] or 0.0) for name in gaps},
+        regression=None,
     )
-    return pipeline.fit(features.withColumn("returned", F.col("returned").cast("double"))), rates, prior
-
+    if fitted.select("returned").distinct().count() == 2:
+        regression = LogisticRegression(labelCol="returned", maxIter=50, regParam=1e-4)
+        model.regression = regression.fit(model.inputs(fitted))
+    return model
 
-def score_lines(model, rates: dict[str, DataFrame], prior: float, df: DataFrame) -> DataFrame:
-    scored = model.transform(_with_rates(df, rates, prior))
-    return scored.withColumn("return_probability", vector_to_array("probability")[1])
 
+def return_risk_scoring(spark: SparkSession, source, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
+    """Probability of a return for each line of an open order, and for held-out past lines.
 
-def return_risk_scoring(spark: SparkSession, source) -> DataFrame:
-    """Score each line of an open order with the probability that it will be returned.
-
-    A logistic regression is trained on lines of shipped, closed orders.
-    Its inputs are smoothed historical return rates of the line's product,
-    seller, customer and category, the unit price, quantity and discount
-    against the list price.
+    A logistic regression learns from shipped lines of orders dated before
+    ``held_out_from``.  Its inputs are known when an order is placed: how the
+    shopper browsed, price, quantity, discount, and past return rates.  Lines
+    shipped later are scored too (``is_open`` false), so that accuracy can be
+    followed.  Both sets come from one stored table of inputs.
     """
     t = Tables.of(spark, source)
-    all_lines = labelled_lines(t).checkpoint(eager=True)
-    model, rates, prior = fit_return_model(all_lines.where("closed"))
-    scored = score_lines(model, rates, prior, all_lines.where("open"))
-    return scored.select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        "return_probability",
-        F.when(F.col("return_probability") >= 2 * prior, "high")
-        .when(F.col("return_probability") >= prior, "medium")
-        .otherwise("low")
-        .alias("risk_band"),
-    )
+    folder = output_dir(spark, "return_risk_scoring")
+    order_line_inputs(t).write.parquet(f"{folder}/inputs")
+    stored = spark.read.parquet(f"{folder}/inputs")
+    known = ~F.col("is_open") & F.col("returned").isNotNull()
+    held_out = known & (F.col("order_date") >= F.to_date(F.lit(held_out_from)))
+    model = fit_return_model(stored.where(known & (F.col("order_date") < F.to_date(F.lit(held_out_from)))))
+    scored = model.score(stored.where(F.col("is_open") | held_out))
+    return scored.select("order_item_id", "is_open", "return_probability")
 
 
 # ---------------------------------------------------------------------------

@@ -56,38 +56,67 @@ def test_forecast_matches_hand_computation(spark):
     assert got[2].forecast_units == 0
 
 
-def test_return_model_finds_a_planted_signal(spark):
+def _area_under_curve(scored):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+    labelled = scored.withColumn("label", F.col("returned").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="return_probability", labelCol="label").evaluate(labelled)
+
+
+def test_return_model_finds_a_planted_signal(spark):
     import random
 
     rnd = random.Random(3)
-    # Made-up closed lines: products 1-4 come back 80% of the time, the rest 5%.
+    # Made-up past lines: products 1-4 come back 80% of the time, the rest 5%.
     rows = []
     for i in range(6000):
         p = rnd.randint(1, 20)
         ret = int(rnd.random() < (0.8 if p <= 4 else 0.05))
-        rows.append((i, p, rnd.randint(1, 5), rnd.randint(1, 300), p % 3, 1.0 + rnd.random(), 2.0, 1.0, ret))
+        rows.append((i, i, p, rnd.randint(1, 5), rnd.randint(1, 300), p % 3, 2.0, 1.0 + rnd.random(), 1.0, ret))
     df = spark.createDataFrame(
         rows,
-        "order_item_id BIGINT, product_id BIGINT, seller_id BIGINT, customer_id BIGINT, category_id BIGINT, "
-        "quantity_f DOUBLE, log_price DOUBLE, discount DOUBLE, returned INT",
+        "order_item_id BIGINT, order_id BIGINT, product_id BIGINT, seller_id BIGINT, customer_id BIGINT, "
+        "category_id BIGINT, quantity DOUBLE, log_price DOUBLE, discount DOUBLE, returned INT",
     )
+    # No checkout session was recorded for any of them.
+    for name in models.BEHAVIOUR[:-1]:
+        df = df.withColumn(name, F.lit(None).cast("double"))
     train, test = df.where("order_item_id % 4 != 0"), df.where("order_item_id % 4 = 0")
-    model, rates, prior = models.fit_return_model(train)
-    scored = models.score_lines(model, rates, prior, test).withColumn("label", F.col("returned").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="return_probability", labelCol="label").evaluate(scored)
     # The best possible ranking (hot products first) scores 0.875 here; chance is 0.5.
-    assert auc > 0.80
+    assert _area_under_curve(models.fit_return_model(train).score(test)) > 0.80
 
 
-def test_return_model_is_calibrated_on_held_out_orders(spark, data_root):
-    t = models.Tables.of(spark, f"{data_root}/sf0.1")
-    closed = models.labelled_lines(t).where("closed")
-    train = closed.where(F.abs(F.xxhash64("order_id")) % 5 != 0)
-    test = closed.where(F.abs(F.xxhash64("order_id")) % 5 == 0)
-    model, rates, prior = models.fit_return_model(train)
-    row = models.score_lines(model, rates, prior, test).agg(
-        F.avg("return_probability").alias("p"), F.avg("returned").alias("y")
+def test_return_model_is_accurate_on_later_orders(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    outcome = models.order_line_inputs(models.Tables.of(spark, folder)).select("order_item_id", "returned")
+    scored = models.return_risk_scoring(spark, folder)
+    later = scored.where("NOT is_open").join(outcome, "order_item_id").checkpoint()
+    assert _area_under_curve(later) >= 0.75
+    row = later.agg(
+        F.avg("return_probability").alias("p"),
+        F.avg("returned").alias("y"),
+        F.avg(F.pow(F.col("return_probability") - F.col("returned"), F.lit(2))).alias("error"),
     ).first()
     assert abs(row.p - row.y) < 0.02
+    assert row.error <= 0.92 * row.y * (1 - row.y)
+
+
+def test_return_scores_ignore_what_happens_after_ordering(spark, data_root):
+    t = models.Tables.of(spark, f"{data_root}/sf0.001")
+    later = t.raw("order_headers").where("order_date >= '2025-01-01'").select("order_id").distinct()
+    shipments = t.raw("shipments").join(later.withColumn("later", F.lit(True)), "order_id", "left")
+    turned = shipments.withColumn(
+        "delivery_status", F.when(F.col("later"), F.lit("Returned")).otherwise(F.col("delivery_status"))
+    ).select(*t.raw("shipments").columns)
+    before = models.return_risk_scoring(spark, t)
+    after = models.return_risk_scoring(spark, t.replaced(shipments=turned, checkout_sessions=t.raw("checkout_sessions")))
+    a = {r.order_item_id: r.return_probability for r in before.collect()}
+    b = {r.order_item_id: r.return_probability for r in after.collect()}
+    assert a and a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_return_scoring_covers_odd_tables(spark, data_root):
+    rows = models.return_risk_scoring(spark, f"{data_root}/odd").collect()
+    assert len({r.order_item_id for r in rows}) == len(rows) > 0
+    assert all(0 <= r.return_probability <= 1 for r in rows)
