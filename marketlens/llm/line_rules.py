@@ -84,14 +84,15 @@ def _with_base_figures(docs: DataFrame) -> DataFrame:
 def judge_lines(
     docs: DataFrame,
     least_documents: int = 20,
-    share: float = 0.1,
+    share: float = 0.0,
     least_left: float = 0.3,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Judge each row of ``docs(doc_id, host, text)``.
 
     A line is boilerplate if it is in more than ``least_documents`` different texts of its host and in more
-    than ``share`` of them; exact copies count as one text. Returned are ``doc_id``, the text's own figures,
+    than ``share`` of them; exact copies count as one text. By default the number alone decides, as a notice
+    may be in a small part of a large host's texts. Returned are ``doc_id``, the text's own figures,
     ``base_failed``, ``removed_lines`` (numbers of the boilerplate lines, from 0), ``n_words_left`` and
     ``kept``: the base rules passed and at least ``least_left`` of the words are left. A missing text is
     empty and fails; rows without a host form one; repeated rows are judged alike. Other columns are
@@ -104,12 +105,13 @@ def judge_lines(
     figures = spark.read.parquet(path)
 
     different = figures.select("host", "text_hash", F.array_distinct(F.transform("lines", lambda x: x["h"])).alias("h"))
-    hosts = different.select(F.col("host").alias("line_host"), "text_hash").distinct().groupBy("line_host")
-    hosts = hosts.agg(F.count("*").alias("texts"))
     counts = different.select("host", "text_hash", F.explode("h").alias("h")).distinct().groupBy("host", "h")
     frequent = counts.agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
-    frequent = frequent.join(hosts, F.col("host").eqNullSafe(F.col("line_host")))
-    frequent = frequent.where(F.col("n") > share * F.col("texts")).select("line_host", F.col("h").alias("line_hash"))
+    frequent = frequent.select(F.col("host").alias("line_host"), F.col("h").alias("line_hash"), "n")
+    if share > 0:
+        hosts = different.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+        frequent = frequent.join(hosts, F.col("host").eqNullSafe(F.col("line_host"))).where(F.col("n") > share * F.col("texts"))
+    frequent = frequent.select("line_host", "line_hash")
 
     lines = figures.select("row", "host", F.explode("lines").alias("line"))
     found = lines.join(frequent, F.col("host").eqNullSafe(F.col("line_host")) & (F.col("line.h") == F.col("line_hash")))

@@ -44,6 +44,15 @@ def test_figures_and_boilerplate(spark, scratch):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_licence_line_in_a_small_part_of_a_large_host(spark, scratch):
+    """Made-up texts: of 3,000 on one host, 25 end in a licence line and 20 in another line."""
+    ends = {i: "Licensed under the MIT License" if i < 25 else "Seen in a few texts" for i in range(45)}
+    rows = [(i, "h", " ".join(f"w{i}x{k}" for k in range(60)) + f"\n{ends.get(i, i)}") for i in range(3000)]
+    got = judge_lines(spark.createDataFrame(rows, "doc_id long, host string, text string"), work_dir=f"{scratch}/c")
+    removed = {r.doc_id: (r.removed_lines, r.n_words - r.n_words_left) for r in got.where("size(removed_lines) > 0").collect()}
+    assert removed == {i: ([1], 5) for i in range(25)}
+
+
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, host string, text string")
     assert judge_lines(docs, work_dir=f"{scratch}/b").count() == 0
