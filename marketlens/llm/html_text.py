@@ -28,6 +28,8 @@ HIDDEN = frozenset("script style head title noscript template svg iframe object
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element that a new one of the same group ends.
 ENDED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+#: What a page's head can hold. Its end tag may be left out: any other tag, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 STEPS = 150
 
 
@@ -49,6 +51,8 @@ class BlockParser(HTMLParser):
         self.blocks: list[Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.end_block()
             if tag in ENDED_BY:
@@ -76,7 +80,13 @@ class BlockParser(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[i:])
         del self.open[i:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open):

@@ -22,6 +22,16 @@ def test_extracts_only_the_article(spark):
     assert pages.limit(0).select(main_text(F.col("html"))).count() == 0
 
 
+def test_head_without_end_tag():
+    """Made-up pages that leave out </head>, with and without <body>."""
+    head = "<html><head><meta charset=utf-8><title>No</title><noscript><img src=x></noscript><style>p{}</style>\n"
+    for start in ("<body>", "<body><br>", "<br>", ""):
+        for article in ("<article><p>Only text.</p></article>", "Only text.", "<b>Only</b> text."):
+            assert [block.text for block in page_blocks(head + start + article)] == ["Only text."]
+    assert default_field().text(f"{head}<body><article><p>Only text.</p></article>") == "Only text."
+    assert page_blocks(f"{head}</head>") == page_blocks(head) == []
+
+
 def test_held_out_example_pages():
     field, right, total = default_field(), 0, 0
     for parts in example_pages(100, seed=99):
