@@ -31,6 +31,8 @@ LEAST_TEXTS = 3
 SHARES = (0.005, 0.01, 0.02, 0.04)
 LEVELS = 2 + len(SHARES)
 WORD = re.compile(r"[^\W\d_]+")
+#: The share of toxic texts, where labels do not tell it.
+TOXIC_SHARE = 0.1
 STEPS = 300
 #: Draws weights to zero.
 DECAY = 1e-4
@@ -117,17 +119,20 @@ def train(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityMode
     return ToxicityModel(dict(zip(chosen, map(tuple, added.tolist()))), float(weights[-1]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-    """Fit on documents that ``labels(doc_id, <label>)`` marks 1, and on any others as unlabelled text.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic_share: float = TOXIC_SHARE) -> ToxicityModel:
+    """Fit on documents that ``labels(doc_id, <label>)`` marks 1, and on a sample of all ``docs`` as unlabelled text.
 
-    The share of toxic texts is that among the labels. Without toxic examples every text scores nearly 0.
+    The share of toxic texts is that among the labels, or ``toxic_share`` if these list toxic texts only.
+    Without toxic examples every text scores nearly 0.
     """
     n_labels, n_toxic = labels.where(F.col(label).isNotNull()).agg(F.count("*"), F.sum(F.col(label).cast("int"))).first()
     toxic = labelled_sample(docs, labels.where(F.col(label) == 1), label, TOXIC_SAMPLE).toPandas()
     prior = min(0.9, ((n_toxic or 0) + 0.5) / (n_labels + 1))
     if not len(toxic):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))) if n_labels else -5.0)
-    known = labels.select("doc_id").distinct()
+    if n_toxic == n_labels:
+        prior = toxic_share
+    known = docs.select("doc_id").distinct()
     ids = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_SAMPLE)
     short = docs.where(F.length("text") <= SAMPLE_TEXT_CHARS)
     others = short.join(F.broadcast(ids), "doc_id").select("text").toPandas()
@@ -148,7 +153,8 @@ def document_toxicity(spark: SparkSession, source: str, folds: int = 3, threshol
     """Score the whole ``documents`` table; documents of fold 1 take no part in fitting and test the model."""
     source = source.rstrip("/")
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{source}/labels.parquet").where(fold(F.col("doc_id"), folds) != 1)
-    scored = docs.select("doc_id", toxicity_score(F.col("text"), fit(docs, labels)).alias("score"))
+    labels = spark.read.parquet(f"{source}/labels.parquet")
     held_out = F.coalesce(fold(F.col("doc_id"), folds) == 1, F.lit(False))
+    model = fit(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -50,3 +50,10 @@ def test_without_labels(spark, corpus, module, score):
     assert docs.select(score(F.col("text"), model).alias("p")).where("p BETWEEN 0 AND 1").count() == 606
     empty = docs.limit(0)
     assert empty.select(score(F.col("text"), module.fit(empty, labels.limit(0), label))).count() == 0
+
+
+def test_labels_of_toxic_texts_only(spark, corpus):
+    docs, labels = corpus
+    model = toxicity.fit(docs, labels.where("toxic = 1 AND doc_id % 3 != 1"), toxic_share=0.2)
+    held = docs.join(labels.where("doc_id % 3 = 1"), "doc_id").select("toxic", toxicity.toxicity_score(F.col("text"), model).alias("p"))
+    assert held.where((F.col("p") >= 0.5) == (F.col("toxic") == 1)).count() >= 0.95 * held.count()
