@@ -120,19 +120,21 @@ def train(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityMode
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic_share: float = TOXIC_SHARE) -> ToxicityModel:
-    """Fit on documents that ``labels(doc_id, <label>)`` marks 1, and on a sample of all ``docs`` as unlabelled text.
+    """Fit on documents that ``labels(doc_id, <label>)`` marks 1, and on others as unlabelled text.
 
-    The share of toxic texts is that among the labels, or ``toxic_share`` if these list toxic texts only.
-    Without toxic examples every text scores nearly 0.
+    The unlabelled texts must have a known share of toxic ones. Labels of both classes tell it for the documents
+    that they cover, so these are sampled. Labels that list mostly or only toxic texts do not: then all ``docs``
+    are sampled, with ``toxic_share`` as their share. Without toxic examples every text scores nearly 0.
     """
     n_labels, n_toxic = labels.where(F.col(label).isNotNull()).agg(F.count("*"), F.sum(F.col(label).cast("int"))).first()
     toxic = labelled_sample(docs, labels.where(F.col(label) == 1), label, TOXIC_SAMPLE).toPandas()
     prior = min(0.9, ((n_toxic or 0) + 0.5) / (n_labels + 1))
     if not len(toxic):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))) if n_labels else -5.0)
-    if n_toxic == n_labels:
-        prior = toxic_share
-    known = docs.select("doc_id").distinct()
+    known = labels.where(F.col(label).isNotNull())
+    if 2 * n_toxic > n_labels:
+        known, prior = docs, toxic_share
+    known = known.select("doc_id").distinct()
     ids = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_SAMPLE)
     short = docs.where(F.length("text") <= SAMPLE_TEXT_CHARS)
     others = short.join(F.broadcast(ids), "doc_id").select("text").toPandas()
