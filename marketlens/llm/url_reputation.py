@@ -8,7 +8,7 @@ given certainty, lies below the limit. Everything runs as built-in column expres
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -27,6 +27,63 @@ RULES: tuple[Rule, ...] = (
     ("block", "com/de/"),
 )
 
+#: Second-level names under which each country registers domains, from the list at publicsuffix.org.
+COUNTRY_SUFFIXES = {
+    "ae": "ac co gov mil net org sch",
+    "ar": "com edu gob gov int mil net org tur",
+    "at": "ac co gv or",
+    "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov info mil net org",
+    "br": "adv art blog com eco edu gov ind jus leg mil net org tv",
+    "cn": "ac com edu gov mil net org",
+    "co": "com edu gov mil net nom org",
+    "cy": "ac com gov net org",
+    "ec": "com edu fin gob gov info med mil net org",
+    "eg": "com edu gov mil net org sci",
+    "es": "com edu gob nom org",
+    "fr": "asso com gouv nom prd tm",
+    "gh": "com edu gov mil org",
+    "gr": "com edu gov net org",
+    "hk": "com edu gov idv net org",
+    "hu": "co info org",
+    "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org",
+    "in": "ac co edu firm gen gov ind mil net nic org res",
+    "it": "edu gov",
+    "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go info me mobi ne or sc",
+    "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "lk": "ac com edu gov net org sch",
+    "mx": "com edu gob net org",
+    "my": "biz com edu gov mil name net org",
+    "ng": "com edu gov mil mobi name net org sch",
+    "np": "com edu gov mil net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school",
+    "pe": "com edu gob mil net nom org",
+    "ph": "com edu gov mil net ngo org",
+    "pk": "biz com edu fam gob gok gop gos gov net org web",
+    "pl": "biz com edu gov info net org waw",
+    "pt": "com edu gov int net nome org publ",
+    "ro": "com info nom org store www",
+    "sa": "com edu gov med net org pub sch",
+    "sg": "com edu gov net org",
+    "th": "ac co go in mi net or",
+    "tr": "av bel biz com dr edu gen gov info k12 mil name net org pol tel tv web",
+    "tw": "club com edu gov idv mil net org",
+    "tz": "ac co go me mil ne or sc",
+    "ua": "com edu gov in kiev kyiv net org",
+    "ug": "ac co com go ne or org sc",
+    "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub mil net org",
+    "ve": "co com edu gob gov info mil net org web",
+    "vn": "ac com edu gov health info int name net org",
+    "za": "ac co edu gov law mil net nom org school web",
+}
+#: Domains that give each customer a name of their own.
+SHARED_DOMAINS = "blogspot.com github.io gitlab.io herokuapp.com netlify.app pages.dev vercel.app web.app wordpress.com"
+#: Suffixes of several labels; any other suffix is a host's last label.
+SUFFIXES = frozenset(f"{name}.{country}" for country, names in COUNTRY_SUFFIXES.items() for name in names.split()) | frozenset(SHARED_DOMAINS.split())
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
@@ -49,6 +106,20 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _last_labels(host: Column, n: Column) -> Column:
+    labels = F.split(host, r"\.")
+    return F.array_join(F.slice(labels, -F.least(F.size(labels), n), n), ".")
+
+
+def suffix_labels(host: Column, suffixes: Collection[str]) -> Column:
+    """How many labels the host's suffix has: those of the longest of ``suffixes`` that it ends in, else one."""
+    found = F.lit(1)
+    for n in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        listed = sorted(suffix for suffix in suffixes if suffix.count(".") + 1 == n)
+        found = F.when(_last_labels(host, F.lit(n)).isin(listed), n).otherwise(found)
+    return found
+
+
 def _strength(groups: DataFrame, name: str) -> DataFrame:
     """One row: how many pages of its parent's share a group starts with, by the method of moments.
 
@@ -69,16 +140,16 @@ def _strength(groups: DataFrame, name: str) -> DataFrame:
     return total.select(F.greatest(1 / F.coalesce(between, F.lit(0.1)) - 1, F.lit(1.0)).alias(name))
 
 
-def host_reputation(pages: DataFrame, certainty: float = 1.645) -> DataFrame:
+def host_reputation(pages: DataFrame, certainty: float = 1.645, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Reputation of each host in ``pages(host, good)``, where ``good`` is 1, 0 or null if not labelled.
 
     Returns ``host``, ``n_labelled``, ``share`` (the expected share of good pages) and ``upper``, its bound
-    at ``certainty`` standard deviations. Without any labels every host has the share one half.
+    at ``certainty`` standard deviations. Without any labels every host has the share one half. A registered
+    domain is one label more than its suffix, which is one of ``suffixes`` or the last label.
     """
-    labels = F.split("host", r"\.")
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    hosts = hosts.withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."))
-    hosts = hosts.withColumn("suffix", F.element_at(labels, -1))
+    n_labels = suffix_labels(F.col("host"), suffixes)
+    hosts = hosts.withColumns({"domain": _last_labels(F.col("host"), n_labels + 1), "suffix": _last_labels(F.col("host"), n_labels)})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     overall = suffixes.agg(((F.sum("good") + 0.5) / (F.sum("n") + 1)).alias("overall"))

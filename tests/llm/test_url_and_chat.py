@@ -33,6 +33,16 @@ def test_reputation_is_drawn_to_the_domain(spark):
     assert "Python" not in got._jdf.queryExecution().toString()
 
 
+def test_sites_under_a_shared_suffix_are_domains_of_their_own(spark):
+    """Made-up outcomes: a bad site among many good ones under the same suffix of two labels."""
+    rows = [(f"http://h{i % 9}.bad.co.uk/{i}", 0) for i in range(90)] + [(f"http://www.good{i % 40}.co.uk/{i}", 1) for i in range(400)]
+    rows += [("http://new.bad.co.uk/", None), ("http://new.good1.co.uk/", None), ("http://co.uk/", None), ("http://uk/", None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, good int")
+    verdict = {r.host: r.verdict for r in url_reputation.judge_urls(pages, rules=()).collect()}
+    assert verdict["new.bad.co.uk"] == "block" and verdict["new.good1.co.uk"] == "allow"
+    assert verdict["co.uk"] == verdict["uk"] == "allow"
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_only_whole_conversations_stay(spark, scratch, partitions):
     talk = [(t, "user" if t % 2 == 0 else "assistant", f"made-up line {t}") for t in range(40)]
