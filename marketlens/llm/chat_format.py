@@ -51,8 +51,8 @@ def _prefixes(turns: DataFrame, path: str) -> DataFrame:
 def maximal_conversations(turns: DataFrame, work_dir: str | None = None) -> DataFrame:
     """The ``conv_id`` of conversations in ``turns(conv_id, turn, role, text)`` that no longer one begins with.
 
-    Of equal conversations the smallest id stays. Of several rows for one turn the smallest role and text
-    count. Turns are told apart by their numbers, so a beginning must be numbered like the whole.
+    Of equal conversations the smallest id stays. Of several rows for one turn one with a text counts, if
+    possible with a role too, and of these the smallest role and text. Turns are told apart by their numbers, so a beginning must be numbered like the whole.
     """
     path = output_dir(turns.sparkSession, "chat_format", work_dir)
     _prefixes(_single_turns(turns), f"{path}/turns").write.parquet(f"{path}/prefixes")
@@ -64,7 +64,9 @@ def maximal_conversations(turns: DataFrame, work_dir: str | None = None) -> Data
 
 def _single_turns(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL AND turn IS NOT NULL")
-    return rows.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("said")).select("conv_id", "turn", "said.*")
+    empty = [(F.coalesce(name, F.lit("")) == "").alias(f"no_{name}") for name in ("text", "role")]
+    said = F.min(F.struct(*empty, "role", "text")).alias("said")
+    return rows.groupBy("conv_id", "turn").agg(said).select("conv_id", "turn", "said.role", "said.text")
 
 
 def render_conversations(turns: DataFrame, work_dir: str | None = None) -> DataFrame:

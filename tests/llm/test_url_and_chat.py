@@ -63,6 +63,15 @@ def test_only_whole_conversations_stay(spark, scratch, partitions):
     assert got[6].text == "<|user|>\n<|end|>\n"
 
 
+def test_repeated_turns_keep_the_text(spark, scratch):
+    """Made-up turns, logged again without a text or role."""
+    rows = [(1, 0, "user", "hello"), (1, 0, None, None), (1, 0, "user", None), (1, 0, "assistant", ""), (1, 0, None, "bye")]
+    rows += [(1, 1, None, "only text"), (1, 1, "assistant", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat_format.render_conversations(turns, f"{scratch}/repeated").collect()
+    assert [r.text for r in got] == ["<|user|>\nhello<|end|>\n<|user|>\nonly text<|end|>\n"]
+
+
 def test_no_turns(spark, scratch):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_format.render_conversations(none, f"{scratch}/none").count() == 0
