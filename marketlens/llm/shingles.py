@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; working arrays take some 60 bytes for each.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 250_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,6 +26,16 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
+def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut texts into slices, as offset and length, of at most ``most_bytes`` or of one longer text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = done = 0
+    while first < len(sizes):
+        stop = max(first + 1, int(np.searchsorted(sizes, done + most_bytes, side="right")))
+        yield first, stop - first
+        first, done = stop, int(sizes[stop - 1])
+
+
 def _hash_block(data: np.ndarray, first_bytes: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of a block's words; ``first_bytes`` are the places where texts begin."""
     inside = ~between[data]
@@ -69,20 +80,22 @@ def word_hashes(texts: pa.Array, between: np.ndarray = IS_SPACE) -> tuple[np.nda
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text its distinct shingles of ``words`` neighbouring words, as a sorted array of hashes.
 
-    A text of fewer words has one shingle, its whole word sequence; one without words has none.
+    A text of fewer words has one shingle, its whole word sequence; one without words has none. Memory depends
+    on the longest text, not on how many there are.
     """
-    hashes, bounds = word_hashes(texts)
     factors = mix(np.arange(1000, 1000 + words, dtype=np.uint64)) | np.uint64(1)
-    n = max(0, len(hashes) - words + 1)
-    shingles = np.zeros(n, np.uint64)
-    for i, factor in enumerate(factors):
-        shingles += hashes[i : i + n] * factor
-    shingles = mix(shingles)
-    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if last - first >= words:
-            yield np.unique(shingles[first : last - words + 1])
-        elif last > first:
-            short = (hashes[first:last] * factors[: last - first]).sum(dtype=np.uint64) + np.uint64(last - first)
-            yield mix(short[None] if short.ndim else np.array([short], np.uint64))
-        else:
-            yield np.empty(0, np.uint64)
+    for offset, length in text_slices(texts, BLOCK_BYTES):
+        hashes, bounds = word_hashes(texts.slice(offset, length))
+        n = max(0, len(hashes) - words + 1)
+        shingles = np.zeros(n, np.uint64)
+        for i, factor in enumerate(factors):
+            shingles += hashes[i : i + n] * factor
+        shingles = mix(shingles)
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if last - first >= words:
+                yield np.unique(shingles[first : last - words + 1])
+            elif last > first:
+                short = (hashes[first:last] * factors[: last - first]).sum(dtype=np.uint64, keepdims=True)
+                yield mix(short + np.uint64(last - first))
+            else:
+                yield np.empty(0, np.uint64)
