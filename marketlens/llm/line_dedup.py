@@ -27,7 +27,9 @@ def _line_keys(texts: DataFrame, least_chars: int) -> DataFrame:
 
     Two hashes together make it unlikely that different lines meet, also among very many.
     """
-    lines = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # The hash is taken first, so that the whole text is not copied beside each of its lines.
+    split = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "text_hash", F.posexplode("lines").alias("at", "line"))
     trimmed = F.btrim("line", F.lit(SPACES))
     lines = lines.where(F.length(trimmed) >= least_chars)
     lines = lines.withColumn("key", F.translate(trimmed, ascii_uppercase, ascii_lowercase))
