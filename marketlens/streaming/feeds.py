@@ -13,14 +13,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.plans.sales import committed_attempt, path_exists, write_marker
 from marketlens.session import output_dir
+from marketlens.sources.schemas import TABLES
 from marketlens.sources.tables import Tables
 from marketlens.streaming.sales_stream import request_stream
 
 RETRY_KEY = ["requested_at", "order_id", "customer_id", "seller_id", "order_item_id", "product_id", "quantity"]
 LATE_AFTER = "24 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _versioned_sink(root: str, name: str):
@@ -64,14 +67,25 @@ def latest_versions(spark: SparkSession, root: str, name: str, key: list[str], s
 
 
 def _run(query_df: DataFrame, root: str, name: str, checkpoint: str | None, mode: str = "update") -> None:
-    q = (
+    """Run a query over what has arrived, keeping its state on disk instead of in the executors' memory."""
+    conf = query_df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = _start(query_df, root, name, checkpoint, mode)
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
+    q.awaitTermination()
+
+
+def _start(query_df: DataFrame, root: str, name: str, checkpoint: str | None, mode: str) -> StreamingQuery:
+    return (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(_versioned_sink(root, name))
         .option("checkpointLocation", checkpoint or f"{root}/_checkpoint_{name}")
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
 
 
 # ---------------------------------------------------------------------------
@@ -142,6 +156,16 @@ def hourly_request_counts(spark: SparkSession, source, output: str | None = None
     return latest_versions(spark, root, "hourly", ["window_start", "product_id"], schema)
 
 
+def late_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that :func:`hourly_request_counts` set aside under ``output``, each once.
+
+    Only committed micro-batches count; what a broken-off attempt left behind is not read.
+    """
+    paths = _committed(spark, output.rstrip("/"), "late_requests")
+    rows = spark.read.parquet(*paths).drop("_batch") if paths else None
+    return rows if rows is not None else spark.createDataFrame([], TABLES["sale_requests"].schema)
+
+
 HOURLY_REQUEST_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, product_id,
        count(*)::BIGINT AS requests, coalesce(sum(quantity), 0)::BIGINT AS units

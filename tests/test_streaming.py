@@ -1,6 +1,7 @@
 """Streams must end where one batch over the whole feed ends, across restarts and replays."""
 
 import os
+import shutil
 
 import duckdb
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def test_stream_equals_batch_across_restart(spark, data_root, scratch):
     assert sorted(tuple(r) for r in again.collect()) == sorted(rows.items())
 
 
+def test_a_batch_reads_no_outcomes_of_earlier_ones(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(sales_stream, "MERGED_BATCHES", 3)
+    monkeypatch.setattr(sales_stream, "RANGE_IDS", 200)
+    folder, feed, out = f"{data_root}/sf0.001", f"{scratch}/feed", f"{scratch}/out"
+    _split_feed(folder, feed, 4)
+    got = sales_stream.sale_recording_stream(spark, folder, output=out, feed=feed, max_files_per_trigger=1)
+    files = {name for path in got.inputFiles() for name in path.split("/") if name.isdigit()}
+    assert files == {"000000000002", "000000000003"}  # three merged batches, and the last one
+    assert {r.request_seq: r.status for r in got.collect()} == {k: v[0] for k, v in serial_decisions(folder).items()}
+    asked = spark.createDataFrame([(1,), (None,)], "order_id long")
+    assert sales_stream._used_ids(spark, out, "order_id", asked, 99) is None
+    used = {int(name.split("=")[1]) for name in os.listdir(f"{out}/used/order_id") if name.startswith("range=")}
+    asked = spark.createDataFrame([(min(used) * 200,)], "order_id long")
+    found = sales_stream._used_ids(spark, out, "order_id", asked, 99)
+    assert {r.order_id // 200 for r in found.collect()} == {min(used)}
+
+
 def test_low_stock_alerts_follow_serial_levels(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     feed = f"{scratch}/feed"
@@ -66,7 +84,10 @@ def test_retry_dedup_and_hourly_counts_in_micro_batches(spark, data_root, scratc
     got = feeds.hourly_request_counts(spark, folder, output=f"{scratch}/h", feed=feed, max_files_per_trigger=1)
     ok, msg = same_rows(rows_of_spark(got), rows_of_duck(con, feeds.HOURLY_REQUEST_COUNTS_SQL))
     assert ok, msg
-    late = spark.read.parquet(f"{scratch}/h/late_requests/*/attempt-*")
+    # What a broken-off attempt would leave: a second copy of some late requests.
+    attempt = feeds._committed(spark, f"{scratch}/h", "late_requests")[0]
+    shutil.copytree(attempt.removeprefix("file:"), f"{attempt.removeprefix('file:')}-left")
+    late = feeds.late_requests(spark, f"{scratch}/h")
     n_late = con.execute("select count(*) from sale_requests where received_at > requested_at + interval 24 hour").fetchone()[0]
     assert late.count() == n_late
     assert late.where(F.col("received_at") <= F.col("requested_at") + F.expr("INTERVAL 24 HOURS")).count() == 0
