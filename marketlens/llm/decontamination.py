@@ -25,7 +25,7 @@ BETWEEN_WORDS = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range
 #: Words after which a segment is closed.
 SEGMENT_WORDS = 1_000_000
 #: Characters of benchmark text looked up in one pass over the index.
-PASS_CHARS = 20_000_000
+PASS_CHARS = 1_000_000
 
 SEGMENTS = "first_row long, doc_ids array<long>, n_words array<int>, terms binary, starts binary, places binary"
 

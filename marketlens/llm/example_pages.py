@@ -20,6 +20,8 @@ FURNITURE = {
     "section": ("comments", "comment", "replies", "discussion", "respond"),
 }
 CONTENT = (("article", ""), ("main", ""), ("div", "content"), ("div", "article"), ("div", "post"), ("section", "entry"), ("div", "story"))
+#: What names of furniture are put together with.
+PARTS = ("site", "main", "page", "primary", "secondary", "area", "box", "block", "list", "wrapper", "inner", "bar")
 WORDS = "a of the stone river market paper light number garden window early plain letter winter music".split()
 
 
@@ -31,6 +33,9 @@ def _text(pick: random.Random, least: int, most: int) -> str:
 def _furniture(pick: random.Random, tag: str) -> str:
     """A part around the main text: links, short lines or, for comments and adverts, whole sentences."""
     name = pick.choice(FURNITURE[tag])
+    if pick.random() < 0.4:
+        other = pick.choice([*PARTS, *FURNITURE[tag]])
+        name = pick.choice([f"{name}-{other}", f"{other}-{name}", f"{name} {other}"])
     holder = tag if tag in ("div", "section", "form") or pick.random() < 0.6 else "div"
     named = holder in ("div", "section") or pick.random() < 0.5
     mark = f' {pick.choice(["class", "id"])}="{name}"' if named else ""
@@ -46,7 +51,7 @@ def example_pages(n: int = 400, seed: int = 1) -> Iterator[list[tuple[str, bool]
     pick = random.Random(seed)
     for _ in range(n):
         tag, name = pick.choice(CONTENT)
-        page = [("<body>", False)]
+        page = [('<body><div id="page" class="site">' if pick.random() < 0.4 else "<body>", False)]
         page += [(_furniture(pick, t), False) for t in pick.sample(["nav", "header", "div", "aside", "form"], pick.randint(0, 4))]
         page.append((f'<{tag} class="{name}">' if name else f"<{tag}>", False))
         page.append((f"<h1>{_text(pick, 1, 9)}</h1>", True))

@@ -8,6 +8,7 @@ text and page furniture follow each other, and the best labelling of the whole p
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,10 +27,20 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 HIDDEN = frozenset("script style head title noscript template svg iframe object select textarea".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: An open element that a new one of the same group ends.
-ENDED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+#: Elements that end an open paragraph.
+BLOCKS = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li dt dd main menu nav ol p pre section table ul".split())
+#: Open elements that a new one ends, if nothing but inline elements and these others lie in between.
+ENDED_BY = {
+    "p": ({"p"}, INLINE),
+    "li": ({"li"}, INLINE | {"p", "div", "address"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, INLINE | {"p", "div", "address"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, INLINE | BLOCKS - {"table"})),
+    "tr": ({"tr"}, INLINE | BLOCKS - {"table"} | {"td", "th"}),
+}
 #: What a page's head can hold. Its end tag may be left out: any other tag, or text, ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Words that make a name tell how a page or an article looks, such as has-sidebar or header-fixed.
+LOOKS = frozenset("has no with without is show hide left right fixed visible hidden layout template enabled disabled open closed on off".split())
 STEPS = 150
 
 
@@ -39,13 +50,36 @@ class Block:
     features: list[str]
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element, with what its ancestors and it tell of the text inside."""
+
+    tag: str
+    nearest: str = ""
+    around: frozenset[str] = frozenset()
+    linked: bool = False
+
+    def inside(self, tag: str, names: list[str]) -> Element:
+        """An element within this one. Names count by their words, unless these tell of the look."""
+        if tag in INLINE:
+            return Element(tag, self.nearest, self.around, self.linked or tag == "a")
+        if tag in ("html", "body"):  # their names tell of the whole page
+            return Element(tag, tag, self.around, self.linked)
+        new = set() if tag == "p" else {f"in {tag}"}
+        for name in names:
+            words = re.findall("[a-z]+", name)
+            if LOOKS.isdisjoint(words) or len(words) == 1:
+                new.update(f"named {word}" for word in words)
+        return Element(tag, tag, self.around if new <= self.around else self.around | new, self.linked)
+
+
 class BlockParser(HTMLParser):
-    """Collects a page's leaf blocks."""
+    """Collects a page's leaf blocks. Its time grows with the page's length, however deep the elements lie."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.hidden = 0
+        self.open = [Element("")]
+        self.opened: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = 0
         self.blocks: list[Block] = []
@@ -55,41 +89,47 @@ class BlockParser(HTMLParser):
             self._end_head()
         if tag not in INLINE:
             self.end_block()
-            if tag in ENDED_BY:
-                for i in range(len(self.open) - 1, -1, -1):
-                    if self.open[i][0] in ENDED_BY[tag]:
-                        self._close(i)
-                        break
-                    if self.open[i][0] not in INLINE:
-                        break
+            for rule in ("p" if tag in BLOCKS else None, tag if tag in ENDED_BY else None):
+                if rule:
+                    self._end_open(rule)
         if tag in VOID:
             return
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        self.open.append((tag, tuple(re.findall("[a-z]+", names.lower()))))
-        self.hidden += tag in HIDDEN
+        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split()
+        self.open.append(self.open[-1].inside(tag, names))
+        self.opened[tag] += 1
+
+    def _end_open(self, tag: str) -> None:
+        """End the nearest open element that ``tag`` ends."""
+        ended, between = ENDED_BY[tag]
+        if not any(self.opened[t] for t in ended):
+            return
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in ended:
+                self._close(i)
+                break
+            if self.open[i].tag not in between:
+                break
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                break
+        if self.opened[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def _close(self, i: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[i:])
+        self.opened.subtract(element.tag for element in self.open[i:])
         del self.open[i:]
 
     def _end_head(self) -> None:
-        if self.open and self.open[-1][0] == "head":
+        if self.open[-1].tag == "head":
             self._close(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if not self.hidden:
+        if not any(self.opened[tag] for tag in HIDDEN):
             self.text.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.open[-1].linked:
                 self.linked += len(data.strip())
 
     def end_block(self) -> None:
@@ -99,11 +139,9 @@ class BlockParser(HTMLParser):
         self.text, self.linked = [], 0
 
     def _features(self, text: str) -> list[str]:
-        """What the field knows of a block. Names count for all ancestors, the nearest tag for itself too."""
-        around = [(tag, names) for tag, names in self.open if tag not in INLINE]
-        found = {f"in {tag}" for tag, _ in around if tag not in ("html", "body", "p")}
-        found |= {f"named {name}" for _, names in around for name in names}
-        found.add(f"tag {around[-1][0] if around else ''}")
+        """What the field knows of a block. Tags and names count for all ancestors, the nearest tag for itself too."""
+        found = set(self.open[-1].around)
+        found.add(f"tag {self.open[-1].nearest}")
         found.add(f"size {min(6, len(text.split()).bit_length())}")
         found.add(f"links {round(2 * self.linked / len(text))}")
         if text[-1] in ".!?":

@@ -31,7 +31,7 @@ from marketlens.session import output_dir
 
 #: Parts that two similar sets share at least. More parts are cut for it, but fewer sets meet by chance.
 SHARED_PARTS = 3
-#: Shingles in a block of a group, at most, unless one set has more.
+#: Shingles in a block of a group's members or of its queries, about.
 BLOCK_TOKENS = 500_000
 #: Sets that a task remembers, to write the parts of copies once.
 REMEMBERED_SETS = 200_000
@@ -42,12 +42,12 @@ BATCH_ROWS = 500_000
 def _digests(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Each document's set size and set key; the key is null for a document without words."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), words))
+        sizes, keys = zip(*((len(s), _set_key(s)) for s in shingle_sets(batch.column(1), words))) if len(batch) else ((), ())
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": batch.column(0),
-                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_key": pa.array([_set_key(s) for s in sets], pa.int64()),
+                "n_shingles": pa.array(sizes, pa.int64()),
+                "set_key": pa.array(keys, pa.int64()),
             }
         )
 
@@ -255,21 +255,25 @@ def _units(shared: DataFrame, sets: DataFrame) -> DataFrame:
     met = placed.join(present, "part").where((F.col("other") != F.col("grp")) | (F.col("n") > 1))
     queries = met.groupBy("set_key", "grp", "other").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_PARTS)
     queries = queries.select("set_key", F.col("grp").alias("own_grp"), F.col("other").alias("grp"))
-    own = queries.select("set_key", F.col("own_grp").alias("grp")).distinct()
-    sizes = own.join(sets, "set_key").groupBy("grp").agg(F.sum("n_shingles").alias("tokens"))
-    sizes = sizes.select("grp", F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("blocks"))
-
-    # A large group has as many chunks of queries as it has blocks of members.
-    def unit(block, chunk):
-        return F.xxhash64("grp", block, chunk)
-
-    turn = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i")
-    members = own.join(sizes, "grp").select("set_key", "grp", turn.alias("own"), every)
-    asked = queries.join(sizes, "grp").select("set_key", "grp", turn.alias("own"), every)
-    rows = members.select("set_key", unit("own", "i").alias("unit"), F.lit(False).alias("query")).union(
-        asked.select("set_key", unit("i", "own").alias("unit"), F.lit(True).alias("query"))
-    )
+    queries = queries.join(sets, "set_key")
+    own = queries.select("set_key", F.col("own_grp").alias("grp"), "n_shingles").distinct()
+
+    def blocks(rows, name):
+        tokens = rows.groupBy("grp").agg(F.sum("n_shingles").alias("tokens"))
+        return tokens.select("grp", F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias(name))
+
+    # Both the members of a group and its queries are dealt to blocks; each block of one meets each of the other.
+    sizes = blocks(own, "member_blocks").join(blocks(queries, "query_blocks"), "grp")
+
+    def placed_in(rows, mine, others, query):
+        turn = F.pmod(F.xxhash64("set_key"), F.col(mine)).alias("turn")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias("i")
+        rows = rows.join(sizes, "grp").select("set_key", "grp", turn, every)
+        unit = F.xxhash64("grp", "i", "turn") if query else F.xxhash64("grp", "turn", "i")
+        return rows.select("set_key", unit.alias("unit"), F.lit(query).alias("query"))
+
+    members = placed_in(own, "member_blocks", "query_blocks", False)
+    rows = members.union(placed_in(queries, "query_blocks", "member_blocks", True))
     return rows.groupBy("set_key").agg(F.collect_list(F.struct("unit", "query")).alias("units"))
 
 

@@ -21,8 +21,9 @@ LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 PIECE = re.compile(f"[{SPACES}]*+[{LETTERS}]++(?=[!-&(-/:-@|])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SPACE = re.compile(f"[{SPACES}]")
 
-#: Distinct pieces that a worker process remembers; 1,000 take about 0.2 MB.
+#: Distinct pieces that a worker process remembers; 1,000 take about 0.2 MB. Longer ones rarely come again.
 REMEMBERED_PIECES = 800_000
+REMEMBERED_CHARS = 30
 #: Pieces looked up at a time, and new ones encoded in one call: the tokenizer holds some 100 bytes a token.
 BLOCK_PIECES = 50_000
 
@@ -51,21 +52,22 @@ class TextEncoder:
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
         if None in found:
-            self._encode_pieces({piece for piece, ids in zip(pieces, found) if ids is None})
-            found = [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+            new = self._encode_pieces({piece for piece, ids in zip(pieces, found) if ids is None})
+            found = [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+            if len(self.known) + len(new) > REMEMBERED_PIECES:
+                self.known.clear()
+            self.known.update((piece, ids) for piece, ids in new.items() if len(piece) <= REMEMBERED_CHARS)
         return found
 
-    def _encode_pieces(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED_PIECES:
-            self.known.clear()
-        joined = []
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        new, joined = {}, []
         for piece in pieces:
             if SPACE.match(piece[-1]):  # white space alone depends on what follows it
-                self.known[piece] = self._ids(piece).tobytes()
+                new[piece] = self._ids(piece).tobytes()
             else:
                 joined.append(piece)
         if not joined:
-            return
+            return new
         # A line feed in front of a piece without white space is a token of its own, and is left out again.
         spaced = [piece if SPACE.match(piece) else "\n" + piece for piece in joined]
         ids = self._ids("".join(spaced))
@@ -73,8 +75,9 @@ class TextEncoder:
         cuts = np.searchsorted(np.cumsum(self.id_bytes[ids]), ends, side="left") + 1
         start = 0
         for piece, with_space, end in zip(joined, spaced, cuts.tolist()):
-            self.known[piece] = ids[start + (with_space is not piece) : end].tobytes()
+            new[piece] = ids[start + (with_space is not piece) : end].tobytes()
             start = end
+        return new
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")

@@ -1,3 +1,6 @@
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm.example_pages import example_pages
@@ -32,6 +35,30 @@ def test_head_without_end_tag():
     assert page_blocks(f"{head}</head>") == page_blocks(head) == []
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body class="home page-template header-fixed"><article>',
+        '<body id="top"><article>',
+        '<body><div id="page" class="site sidebar-right"><article>',
+        '<body><article class="post has-sidebar no-comments">',
+        '<body><p class="cookie notice">We use cookies.<div class="content">',
+        '<body class="footer"><nav><ul><li><a>One</a><li><a>Two</a></ul></nav><main role="main">',
+    ],
+)
+def test_names_that_tell_of_the_look(start):
+    """Made-up pages whose wrappers share words with menus, sidebars and notices."""
+    article = "<h1>A heading</h1><p>The first sentence of it.</p><p>And then the second one follows.</p>"
+    assert default_field().text(start + article) == "A heading The first sentence of it. And then the second one follows."
+
+
+def test_time_does_not_grow_with_nesting():
+    started = time.process_time()
+    assert len(page_blocks("<ul>" + "<li><p>x" * 10_000)) == 10_000
+    assert len(page_blocks("<div class=a>x" * 10_000 + "</span>" * 10_000)) == 10_000
+    assert time.process_time() - started < 3
+
+
 def test_held_out_example_pages():
     field, right, total = default_field(), 0, 0
     for parts in example_pages(100, seed=99):

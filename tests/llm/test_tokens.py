@@ -90,3 +90,12 @@ def test_packing_cuts_documents_into_powers_of_two(spark, scratch, reference):
 def test_packing_an_empty_table(spark, scratch):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(empty, FILE, f"{scratch}/packed").count() == 0
+
+
+def test_long_pieces_are_not_remembered():
+    """Made-up texts without spaces, whose pieces never come again."""
+    with open(FILE) as file:
+        encoder = tokens.TextEncoder(file.read())
+    text = " ".join(f"文字{i}" * 40 for i in range(50))
+    assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert max(map(len, encoder.known), default=0) <= tokens.REMEMBERED_CHARS
