@@ -36,7 +36,7 @@ BLOCK_TOKENS = 500_000
 #: Sets that a task remembers, to write the parts of copies once.
 REMEMBERED_SETS = 200_000
 #: Rows of an output batch.
-BATCH_ROWS = 500_000
+BATCH_ROWS = 200_000
 
 
 def _digests(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,7 @@ def _unit_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             data = tokens.tobytes()
             rows += [(u["unit"], u["query"], key, weight, data) for u in units]
             size += len(data) * len(units)
-            if size > 16_000_000:
+            if size > 4_000_000:
                 yield _columns(rows, UNIT_TYPES)
                 rows, size = [], 0
         if rows:

@@ -57,6 +57,7 @@ def _pieces(
             if size >= BATCH_BYTES:
                 yield _batch(columns)
                 columns, size = ([], [], [], [], []), 0
+    encode.forget_rare()
     yield _batch(columns)
 
 

@@ -116,6 +116,7 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: in
             doc_ids.append(doc_id)
             texts.append(ids)
             size += len(ids) // 4
+    encode.forget_rare()
     if texts:
         yield close()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +25,8 @@ SPACE = re.compile(f"[{SPACES}]")
 #: Distinct pieces that a worker process remembers; 1,000 take about 0.2 MB. Longer ones rarely come again.
 REMEMBERED_PIECES = 800_000
 REMEMBERED_CHARS = 30
+#: Pieces that it goes on remembering between tasks. Those met first are the most frequent, on the whole.
+KEPT_PIECES = 100_000
 #: Pieces looked up at a time, and new ones encoded in one call: the tokenizer holds some 100 bytes a token.
 BLOCK_PIECES = 50_000
 
@@ -49,6 +52,10 @@ class TextEncoder:
             ids for at in range(0, len(pieces), BLOCK_PIECES) for ids in self._look_up(pieces[at : at + BLOCK_PIECES])
         )
 
+    def forget_rare(self) -> None:
+        """Free most of the memory at the end of a task, as the worker process may go on to other work."""
+        self.known = dict(islice(self.known.items(), KEPT_PIECES))
+
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
         if None in found:
