@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
+from marketlens.operators.components import connected_components
 from marketlens.sources.tables import Tables, distinct_rows
 
 FREQUENTLY_BOUGHT_TOGETHER_SQL = """
@@ -112,11 +115,74 @@ def stock_transfer_suggestions(
     )
 
 
+# ---------------------------------------------------------------------------
+def stock_transfer_plan(spark: SparkSession, source, alert_level: int = 20) -> DataFrame:
+    """How many units of each product to move between which warehouses.
+
+    Warehouses above ``alert_level`` give what they hold beyond it, the others get what they lack.  Per
+    product, the units given and those lacking are laid out on two lines, one warehouse after another; where
+    a giver's stretch overlaps a taker's, the overlap is moved.  So nobody gives or gets too much, all that
+    can be covered is, and a product needs fewer transfers than it has warehouses.
+    """
+    t = Tables.of(spark, source)
+    held = (
+        t.clean("inventory")
+        .where("product_id IS NOT NULL AND warehouse_id IS NOT NULL AND stock IS NOT NULL")
+        .join(t.raw("products").select("product_id"), "product_id", "left_semi")
+        .groupBy("product_id", "warehouse_id")
+        .agg((F.sum("stock") - alert_level).alias("over"))
+    )
+
+    def laid_out(rows: DataFrame, warehouse: str, first: str, last: str) -> DataFrame:
+        line = Window.partitionBy("product_id").orderBy("warehouse_id")
+        rows = rows.withColumn(last, F.sum(F.abs("over")).over(line))
+        return rows.select("product_id", F.col("warehouse_id").alias(warehouse), (F.col(last) - F.abs("over")).alias(first), last)
+
+    givers = laid_out(held.where("over > 0"), "from_warehouse", "g0", "g1")
+    takers = laid_out(held.where("over < 0"), "to_warehouse", "t0", "t1")
+    units = F.least("g1", "t1") - F.greatest("g0", "t0")
+    return givers.join(takers, "product_id").select("product_id", "from_warehouse", "to_warehouse", units.alias("units")).where("units > 0")
+
+
+# ---------------------------------------------------------------------------
+PRODUCT_GROUPS_SQL = f"""
+WITH RECURSIVE pairs AS ({FREQUENTLY_BOUGHT_TOGETHER_SQL}),
+links AS (
+  SELECT product_a AS a, product_b AS b FROM pairs WHERE orders_together >= 5 AND lift >= 4
+  UNION ALL SELECT product_b, product_a FROM pairs WHERE orders_together >= 5 AND lift >= 4
+), reached AS (
+  SELECT a AS product_id, a AS other FROM links
+  UNION SELECT r.product_id, l.b FROM reached r JOIN links l ON l.a = r.other
+), groups AS (SELECT product_id, min(other) AS group_id, count(*)::BIGINT AS group_size FROM reached GROUP BY product_id)
+SELECT g.group_id, g.product_id, (SELECT count(*) FROM links WHERE a = g.product_id)::BIGINT AS links, g.group_size
+FROM groups g
+"""
+
+
+def product_groups(spark: SparkSession, source, least_orders: int = 5, least_lift: float = 4.0) -> DataFrame:
+    """Groups of products that are bought together, for bundles and shelf layout.
+
+    Two products are linked if they share at least ``least_orders`` orders and at least ``least_lift`` times
+    as many as by chance, so a best-seller does not join everything.  A group is what links connect; its id
+    is its smallest product.
+    """
+    pairs = frequently_bought_together(spark, source)
+    pairs = pairs.where((F.col("orders_together") >= least_orders) & (F.col("lift") >= least_lift))
+    links = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")).checkpoint()
+    groups = connected_components(links).select(F.col("node").alias("product_id"), F.col("component").alias("group_id"))
+    degrees = links.union(links.select("b", "a")).groupBy(F.col("a").alias("product_id")).agg(F.count("*").alias("links"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(degrees, "product_id").join(sizes, "group_id").select("group_id", "product_id", "links", "group_size")
+
+
 MERCHANDISING = {
     "frequently_bought_together": frequently_bought_together,
     "stock_transfer_suggestions": stock_transfer_suggestions,
+    "stock_transfer_plan": stock_transfer_plan,
+    "product_groups": product_groups,
 }
 MERCHANDISING_SQL = {
     "frequently_bought_together": FREQUENTLY_BOUGHT_TOGETHER_SQL,
     "stock_transfer_suggestions": STOCK_TRANSFER_SUGGESTIONS_SQL,
+    "product_groups": PRODUCT_GROUPS_SQL,
 }

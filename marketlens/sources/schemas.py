@@ -110,7 +110,14 @@ SIDE_TABLES: dict[str, TableSpec] = {
         "session_id",
         True,
         "order_id",
-    )
+    ),
+    "events": TableSpec(
+        "events",
+        "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
+        "event_id",
+        False,
+        "user_id",
+    ),
 }
 
 # The eight declared references: (child table, column, parent table).  Each

@@ -66,7 +66,13 @@ def latest_versions(spark: SparkSession, root: str, name: str, key: list[str], s
     return rows.groupBy(*key).agg(newest.alias("_v")).select(*key, "_v.*")
 
 
-def _run(query_df: DataFrame, root: str, name: str, checkpoint: str | None, mode: str = "update") -> None:
+def latest_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """What the last committed batch stored, for queries that store their whole result each time."""
+    paths = _committed(spark, root, name)
+    return spark.read.parquet(paths[-1]).drop("_batch") if paths else spark.createDataFrame([], schema)
+
+
+def run_query(query_df: DataFrame, root: str, name: str, checkpoint: str | None, mode: str = "update") -> None:
     """Run a query over what has arrived, keeping its state on disk instead of in the executors' memory."""
     conf = query_df.sparkSession.conf
     before = conf.get(STATE_STORE, None)
@@ -103,7 +109,7 @@ def sale_request_retry_dedup(spark: SparkSession, source, output: str | None = N
     t = Tables.of(spark, source)
     root = output_dir(spark, "sale_request_retry_dedup", output)
     path = feed or f"{t.folder.rstrip('/')}/sale_requests.parquet"
-    _run(retry_groups(request_stream(spark, path, max_files_per_trigger)), root, "groups", checkpoint)
+    run_query(retry_groups(request_stream(spark, path, max_files_per_trigger)), root, "groups", checkpoint)
     schema = (
         "requested_at TIMESTAMP, order_id BIGINT, customer_id BIGINT, seller_id BIGINT, order_item_id BIGINT, "
         "product_id BIGINT, quantity INT, request_seq BIGINT, received_at TIMESTAMP, copies BIGINT"
@@ -149,9 +155,9 @@ def hourly_request_counts(spark: SparkSession, source, output: str | None = None
     path = feed or f"{t.folder.rstrip('/')}/sale_requests.parquet"
     stream = request_stream(spark, path, max_files_per_trigger)
     late = stream.where(is_late())
-    _run(late, root, "late_requests", f"{checkpoint}_late" if checkpoint else None, mode="append")
+    run_query(late, root, "late_requests", f"{checkpoint}_late" if checkpoint else None, mode="append")
     on_time = stream.where(~is_late()).withWatermark("requested_at", LATE_AFTER)
-    _run(hourly_counts(on_time), root, "hourly", checkpoint)
+    run_query(hourly_counts(on_time), root, "hourly", checkpoint)
     schema = "window_start TIMESTAMP, product_id BIGINT, requests BIGINT, units BIGINT"
     return latest_versions(spark, root, "hourly", ["window_start", "product_id"], schema)
 

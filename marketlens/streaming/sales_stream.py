@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.plans.sales import (
     apply_sales,
@@ -49,7 +50,12 @@ ALERTS = "request_seq BIGINT, product_id BIGINT, level_before BIGINT, level_afte
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The sale-request feed at ``path`` (a Parquet file or folder) as a streaming DataFrame."""
-    reader = spark.readStream.schema(TABLES["sale_requests"].schema)
+    return file_stream(spark, path, TABLES["sale_requests"].schema, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet file or folder at ``path`` as a streaming DataFrame."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
@@ -66,7 +72,7 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batches/{batch_id:012d}"
 
 
-def _committed(spark: SparkSession, base: str) -> dict[int, str]:
+def committed_folders(spark: SparkSession, base: str) -> dict[int, str]:
     """The committed folders under ``base``, by the number that names them."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
@@ -78,9 +84,9 @@ def _committed(spark: SparkSession, base: str) -> dict[int, str]:
 
 def _stream_table(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
     """``table`` of all committed micro-batches: merged ones, and those after the last merge."""
-    merged = _committed(spark, f"{root}/merged")
+    merged = committed_folders(spark, f"{root}/merged")
     last = max(merged, default=-1)
-    later = {n: attempt for n, attempt in _committed(spark, f"{root}/batches").items() if n > last}
+    later = {n: attempt for n, attempt in committed_folders(spark, f"{root}/batches").items() if n > last}
     paths = [f"{attempt}/{table}" for attempt in (*merged.values(), *later.values())]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
