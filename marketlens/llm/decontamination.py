@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marketlens.llm.shingles import word_hashes
+from marketlens.llm.shingles import text_slices, word_hashes
 from marketlens.session import output_dir
 
 #: Words are runs of digits, letters and non-ASCII characters; the other bytes separate them.
@@ -33,11 +33,8 @@ SEGMENTS = "first_row long, doc_ids array<long>, n_words array<int>, terms binar
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, doc_ids, texts = (batch.column(i) for i in range(3))
-        sizes = np.cumsum(texts.fill_null("").cast(pa.large_binary()).to_pandas().map(len).to_numpy(np.int64))
-        first = 0
-        while first < len(batch):  # a word takes about six bytes
-            before = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, before + 6 * SEGMENT_WORDS)))
+        for first, length in text_slices(texts, 6 * SEGMENT_WORDS):  # a word takes about six bytes
+            last = first + length
             hashes, bounds = word_hashes(texts[first:last], BETWEEN_WORDS)
             places = np.argsort(hashes, kind="stable").astype("<u4")
             terms, starts = np.unique(hashes[places], return_index=True)
@@ -51,7 +48,6 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "places": pa.array([places.tobytes()], pa.binary()),
                 }
             )
-            first = last
 
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
