@@ -23,7 +23,7 @@ from marketlens.session import output_dir
 #: Words are runs of digits, letters and non-ASCII characters; the other bytes separate them.
 BETWEEN_WORDS = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 #: Words after which a segment is closed.
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 200_000
 #: Characters of benchmark text looked up in one pass over the index.
 PASS_CHARS = 1_000_000
 
@@ -86,7 +86,7 @@ def _matches(
     asked, term_of = np.unique(np.concatenate([window for window, _ in queries]), return_inverse=True)
     cuts = np.cumsum([0] + [len(window) for window, _ in queries])
     for batch in batches:
-        for segment in batch.to_pylist():
+        for segment in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
             terms = np.frombuffer(segment["terms"], np.uint64)
             places = np.frombuffer(segment["places"], "<u4")
             starts = np.append(np.frombuffer(segment["starts"], "<u4").astype(np.int64), len(places))

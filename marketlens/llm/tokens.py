@@ -23,7 +23,7 @@ PIECE = re.compile(f"[{SPACES}]*+[{LETTERS}]++(?=[!-&(-/:-@|])|[{SPACES}]*[^{SPA
 SPACE = re.compile(f"[{SPACES}]")
 
 #: Distinct pieces that a worker process remembers; 1,000 take about 0.2 MB. Longer ones rarely come again.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARS = 30
 #: Pieces that it goes on remembering between tasks. Those met first are the most frequent, on the whole.
 KEPT_PIECES = 100_000
