@@ -85,16 +85,18 @@ def category_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue per category and its share of the revenue of all distinct lines."""
     t = Tables.of(spark, source)
     per_product = lines(t, by_key=True).groupBy("product_id").agg(F.sum("rev").alias("rev"))
-    total = per_product.agg(F.sum("rev").alias("all_rev"))
+    # The category table has a fixed, small number of rows.
+    categories = F.broadcast(t.clean("product_categories").withColumn("known", F.lit(True)))
     per_category = (
-        per_product.join(t.clean("products").select("product_id", "category_id"), "product_id")
-        # The category table has a fixed, small number of rows.
-        .join(F.broadcast(t.clean("product_categories")), "category_id")
-        .groupBy("category_id", "category_name")
+        per_product.join(t.clean("products").select("product_id", "category_id"), "product_id", "left")
+        .join(categories, "category_id", "left")
+        .groupBy(F.when(F.col("known"), F.col("category_id")).alias("category_id"), "category_name", "known")
         .agg(F.sum("rev").alias("rev"))
     )
+    # One row per category is left, and one for lines of no known category, which count in the total only.
     return (
-        per_category.crossJoin(F.broadcast(total))
+        per_category.withColumn("all_rev", F.sum("rev").over(Window.partitionBy()))
+        .where("known")
         .select(
             "category_id",
             "category_name",

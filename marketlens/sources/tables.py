@@ -30,12 +30,15 @@ class Tables:
 
     ``raw(name)`` is the table as stored; ``clean(name)`` its distinct rows.
     Reusing the same DataFrame objects lets Spark reuse exchanges when a
-    table appears twice in one plan.
+    table appears twice in one plan.  With ``distinct`` the given frames hold
+    no repeated rows, so none are looked for.
     """
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, folder: str | None = None):
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, folder: str | None = None,
+                 distinct: bool = False):
         self.spark = spark
         self.folder = folder
+        self.distinct = distinct
         self._raw: dict[str, DataFrame] = dict(frames or {})
         self._clean: dict[str, dict[tuple, DataFrame]] = {}
 
@@ -72,7 +75,7 @@ class Tables:
             df = self.raw(name)
             if columns:
                 df = df.select(*cols)
-            self._clean[name][cols, cluster_by] = df if spec.unique else distinct_rows(df, cluster_by)
+            self._clean[name][cols, cluster_by] = df if spec.unique or self.distinct else distinct_rows(df, cluster_by)
         return self._clean[name][cols, cluster_by]
 
     def replaced(self, **frames: DataFrame) -> "Tables":
