@@ -73,14 +73,14 @@ def render_conversations(turns: DataFrame, work_dir: str | None = None) -> DataF
     """Render the maximal conversations of ``turns(conv_id, turn, role, text)``.
 
     A turn becomes ``<|role|>``, a line feed, its text and ``<|end|>``; a missing role is ``user`` and a missing
-    text empty. Returns ``conv_id``, ``part``, ``n_turns`` and ``text``: a conversation's parts hold up to 500
+    text empty. A ``<|`` within a text gets a backslash between its characters (one more where it has some), so no
+    text can pass for a marker and taking one away restores it. Returns ``conv_id``, ``part``, ``n_turns`` and ``text``: a conversation's parts hold up to 500
     turn numbers each and follow one another. Rows without a conversation or turn number are left out, other
     columns are ignored, and an empty table gives no rows.
     """
     kept = _single_turns(turns).join(maximal_conversations(turns, work_dir), "conv_id", "left_semi")
-    said = F.concat(
-        F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("<|end|>\n")
-    )
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(\\*)\|", r"<\\$1|")
+    said = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), text, F.lit("<|end|>\n"))
     parts = kept.groupBy("conv_id", F.floor(F.col("turn") / PART_TURNS).alias("part"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", said.alias("said"))))
     parts = parts.agg(ordered.alias("turns"))
