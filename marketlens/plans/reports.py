@@ -4,6 +4,10 @@ Each report is ``name(spark, source, **params) -> DataFrame``.  Beside each
 one sits a DuckDB SQL statement over the same tables stating what the report
 returns; the tests compare the two.  Money is summed as DECIMAL and returned
 as DOUBLE.
+
+Functions marked ``kept_sums`` hold the part of a report that reads orders and
+lines.  Its result can be stored and grown with new sales (see
+:mod:`marketlens.plans.refresh`); the report then starts from there.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import as_double, count_if, day_first_date, full_name, months_before, percentage
 from marketlens.operators.antijoin import not_in
+from marketlens.operators.kept_sums import kept_sums
 from marketlens.operators.ranking import global_rank
 from marketlens.plans.common import DEFAULT_AS_OF, lines, order_lines, order_rollup, shipment_rollup
 from marketlens.sources.tables import Tables
@@ -26,12 +31,31 @@ WITH oh AS (SELECT DISTINCT * FROM order_headers),
 """
 
 
-def _customer_totals(t: Tables) -> DataFrame:
+@kept_sums("customer_id", line_count=F.sum, rev=F.sum, returned_lines=F.sum)
+def customer_totals(t: Tables, returned_status: str = "returned") -> DataFrame:
     """Per customer id with lines: line count, revenue, returned-status lines."""
     return order_lines(t, order_columns=["order_id", "customer_id", "order_status"]).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("rev").alias("rev"),
-        count_if(F.col("order_status") == "returned").alias("returned_lines"),
+        count_if(F.col("order_status") == returned_status).alias("returned_lines"),
+    )
+
+
+@kept_sums("product_id", of_matched=False, rev=F.sum, units=F.sum, n_rev=F.sum)
+def product_line_totals(t: Tables) -> DataFrame:
+    """Per product id, over all lines with or without an order: revenue, and units and number of lines that have one."""
+    return lines(t, by_key=True).groupBy("product_id").agg(
+        F.sum("rev").alias("rev"),
+        F.sum(F.when(F.col("rev").isNotNull(), F.col("quantity"))).alias("units"),
+        F.count("rev").alias("n_rev"),
+    )
+
+
+@kept_sums("seller_id", rev=F.sum, last_sale_date=F.max, largest=F.max)
+def seller_line_totals(t: Tables) -> DataFrame:
+    """Per seller id with lines: revenue, last order date and largest line."""
+    return order_lines(t, order_columns=["order_id", "seller_id", "order_date"]).groupBy("seller_id").agg(
+        F.sum("rev").alias("rev"), F.max("order_date").alias("last_sale_date"), F.max("rev").alias("largest")
     )
 
 
@@ -46,6 +70,17 @@ LIMIT 10
 """
 
 
+@kept_sums("product_id", n=F.sum, rev=F.sum)
+def ordered_product_totals(t: Tables) -> DataFrame:
+    """Per product id: lines of existing orders and their revenue."""
+    return (
+        lines(t)
+        .join(t.raw("order_headers").select("order_id"), "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("rev"))
+    )
+
+
 def top_products(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """The ``n`` product names with the highest line revenue, and their line counts.
 
@@ -53,13 +88,7 @@ def top_products(spark: SparkSession, source, n: int = 10) -> DataFrame:
     product exist.  Ties go to the smaller name.
     """
     t = Tables.of(spark, source)
-    per_product = (
-        lines(t)
-        .join(t.raw("order_headers").select("order_id"), "order_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("rev"))
-    )
-    named = per_product.join(t.clean("products").select("product_id", "product_name"), "product_id")
+    named = ordered_product_totals(t).join(t.clean("products").select("product_id", "product_name"), "product_id")
     return (
         named.groupBy("product_name")
         .agg(F.sum("n").alias("line_count"), as_double(F.sum("rev")).alias("total_revenue"))
@@ -84,7 +113,7 @@ ORDER BY c.category_id
 def category_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue per category and its share of the revenue of all distinct lines."""
     t = Tables.of(spark, source)
-    per_product = lines(t, by_key=True).groupBy("product_id").agg(F.sum("rev").alias("rev"))
+    per_product = product_line_totals(t).select("product_id", "rev")
     # The category table has a fixed, small number of rows.
     categories = F.broadcast(t.clean("product_categories").withColumn("known", F.lit(True)))
     per_category = (
@@ -122,7 +151,7 @@ HAVING count(*) > 5
 def average_order_value(spark: SparkSession, source, more_than: int = 5) -> DataFrame:
     """Average revenue per line for customers with more than ``more_than`` lines."""
     t = Tables.of(spark, source)
-    totals = _customer_totals(t).where(F.col("line_count") > more_than)
+    totals = customer_totals(t).where(F.col("line_count") > more_than)
     return totals.join(t.clean("customers"), "customer_id").select(
         "customer_id",
         full_name().alias("full_name"),
@@ -146,12 +175,18 @@ ORDER BY year, month
 """
 
 
+@kept_sums("order_date", rev=F.sum)
+def daily_revenue(t: Tables) -> DataFrame:
+    """Per order date with lines: revenue."""
+    return order_lines(t, order_columns=["order_id", "order_date"]).groupBy("order_date").agg(F.sum("rev").alias("rev"))
+
+
 def monthly_sales_trend(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, months: int = 24) -> DataFrame:
     """Monthly revenue from ``as_of`` minus ``months`` on, beside the previous month with sales."""
     t = Tables.of(spark, source)
-    orders = t.clean("order_headers", ["order_id", "order_date"]).where(F.col("order_date") >= months_before(as_of, months))
     monthly = (
-        order_lines(t, orders)
+        daily_revenue(t)
+        .where(F.col("order_date") >= months_before(as_of, months))
         .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(F.round(F.sum("rev"), 2).alias("sale"))
     )
@@ -177,6 +212,12 @@ WHERE c.customer_id NOT IN (SELECT customer_id FROM order_headers)
 """
 
 
+@kept_sums("customer_id")
+def ordering_customers(t: Tables) -> DataFrame:
+    """Distinct customer ids that orders name, combined map-side: a busy account becomes one row per task."""
+    return t.raw("order_headers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+
+
 def customers_without_orders(spark: SparkSession, source) -> DataFrame:
     """Distinct customer rows whose id no order names.
 
@@ -184,9 +225,7 @@ def customers_without_orders(spark: SparkSession, source) -> DataFrame:
     :func:`customers_without_orders_null_aware`.
     """
     t = Tables.of(spark, source)
-    # Distinct ids, combined map-side: the guest account's many orders become one row per task.
-    ordered = t.raw("order_headers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return t.clean("customers").join(ordered, "customer_id", "left_anti")
+    return t.clean("customers").join(ordering_customers(t), "customer_id", "left_anti")
 
 
 def customers_without_orders_null_aware(spark: SparkSession, source) -> DataFrame:
@@ -242,10 +281,16 @@ SELECT * FROM (
 """
 
 
+@kept_sums("state", "category_name", rev=F.sum)
+def state_category_revenue_sums(t: Tables) -> DataFrame:
+    """Per customer state and category name: revenue."""
+    return state_category_sales(t).groupBy("state", "category_name").agg(F.sum("rev").alias("rev"))
+
+
 def least_selling_category(spark: SparkSession, source) -> DataFrame:
     """For each category name, the state or states with the lowest revenue in it."""
     t = Tables.of(spark, source)
-    totals = state_category_sales(t).groupBy("state", "category_name").agg(F.sum("rev").alias("rev"))
+    totals = state_category_revenue_sums(t)
     w = Window.partitionBy("category_name").orderBy(F.col("rev").asc_nulls_last())
     return (
         totals.withColumn("rank", F.rank().over(w))
@@ -271,7 +316,7 @@ def customer_lifetime_value(spark: SparkSession, source) -> DataFrame:
     """Customer full names (namesakes merged) ranked densely by total revenue."""
     t = Tables.of(spark, source)
     per_name = (
-        _customer_totals(t)
+        customer_totals(t)
         .join(t.clean("customers"), "customer_id")
         .groupBy(full_name().alias("full_name"))
         .agg(as_double(F.sum("rev")).alias("lifetime_value"))
@@ -318,16 +363,21 @@ WHERE s.shipping_date - oh.order_date > 5
 """
 
 
-def shipping_delays(spark: SparkSession, source, more_than_days: int = 5) -> DataFrame:
-    """Shipments sent more than ``more_than_days`` days after their order."""
-    t = Tables.of(spark, source)
-    late = (
+@kept_sums()
+def late_shipments(t: Tables, more_than_days: int = 5) -> DataFrame:
+    """Shipments sent more than ``more_than_days`` days after their order, with the order's columns."""
+    return (
         t.clean("shipments")
         .join(t.clean("order_headers"), "order_id")
         .withColumn("days_to_ship", F.datediff("shipping_date", "order_date"))
         .where(F.col("days_to_ship") > more_than_days)
     )
-    return late.join(t.clean("customers"), "customer_id").select(
+
+
+def shipping_delays(spark: SparkSession, source, more_than_days: int = 5) -> DataFrame:
+    """Shipments sent more than ``more_than_days`` days after their order."""
+    t = Tables.of(spark, source)
+    return late_shipments(t, more_than_days).join(t.clean("customers"), "customer_id").select(
         "shipping_id",
         "customer_id",
         "first_name",
@@ -352,16 +402,25 @@ GROUP BY p.payment_status
 """
 
 
+@kept_sums("payment_status", total_cnt=F.sum)
+def order_payment_counts(t: Tables) -> DataFrame:
+    """Per payment status: payments of existing orders."""
+    joined = t.clean("payments").join(t.raw("order_headers").select("order_id"), "order_id", "left_semi")
+    return joined.groupBy("payment_status").agg(F.count(F.lit(1)).alias("total_cnt"))
+
+
+@kept_sums(of_matched=False, all_payments=F.sum)
+def payment_count(t: Tables) -> DataFrame:
+    """One row: the number of payments, with or without an order."""
+    return t.clean("payments").agg(F.count(F.lit(1)).alias("all_payments"))
+
+
 def payment_status_rates(spark: SparkSession, source) -> DataFrame:
     """Payments of existing orders per status, and their share of all payments."""
     t = Tables.of(spark, source)
-    payments = t.clean("payments")
-    total = payments.agg(F.count(F.lit(1)).alias("all_payments"))
-    joined = payments.join(t.raw("order_headers").select("order_id"), "order_id", "left_semi")
     return (
-        joined.groupBy("payment_status")
-        .agg(F.count(F.lit(1)).alias("total_cnt"))
-        .crossJoin(F.broadcast(total))
+        order_payment_counts(t)
+        .crossJoin(F.broadcast(payment_count(t)))
         .select("payment_status", "total_cnt", percentage(F.col("total_cnt"), F.col("all_payments")).alias("percentage"))
     )
 
@@ -384,29 +443,31 @@ GROUP BY s.seller_id, s.seller_name
 """
 
 
+@kept_sums(
+    "seller_id", completed_orders=F.sum, inprogress_orders=F.sum, total_orders=F.sum, last_order_date=F.max
+)
+def seller_order_counts(t: Tables) -> DataFrame:
+    """Per seller id, NULL included: orders by outcome, with or without lines, and the last order date."""
+    return t.clean("order_headers").groupBy("seller_id").agg(
+        count_if(F.col("order_status") == "Completed").alias("completed_orders"),
+        count_if(F.col("order_status") == "Inprogress").alias("inprogress_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def top_sellers(spark: SparkSession, source, n: int = 5) -> DataFrame:
     """Order outcomes of the ``n`` sellers with the highest line revenue."""
     t = Tables.of(spark, source)
     sellers = t.clean("sellers").select("seller_id", "seller_name")
     revenue = (
-        order_lines(t, order_columns=["order_id", "seller_id"])
-        .groupBy("seller_id")
-        .agg(F.sum("rev").alias("rev"))
+        seller_line_totals(t)
         .join(sellers.select("seller_id"), "seller_id", "left_semi")
         .orderBy(F.col("rev").desc_nulls_first(), F.col("seller_id").asc())
         .limit(n)
     )
-    # At most n rows: safe to broadcast against all orders.
-    outcomes = (
-        t.clean("order_headers", ["order_id", "seller_id", "order_status"])
-        .join(F.broadcast(revenue.select("seller_id")), "seller_id")
-        .groupBy("seller_id")
-        .agg(
-            count_if(F.col("order_status") == "Completed").alias("completed_orders"),
-            count_if(F.col("order_status") == "Inprogress").alias("inprogress_orders"),
-            F.count(F.lit(1)).alias("total_orders"),
-        )
-    )
+    # At most n rows: safe to broadcast.
+    outcomes = seller_order_counts(t).join(F.broadcast(revenue.select("seller_id")), "seller_id")
     return outcomes.join(sellers, "seller_id").select(
         "seller_id",
         "seller_name",
@@ -443,12 +504,7 @@ def product_profit_margin(spark: SparkSession, source) -> DataFrame:
     are equal numbers and share a rank.
     """
     t = Tables.of(spark, source)
-    per_product = lines(t, by_key=True).groupBy("product_id").agg(
-        F.sum("rev").alias("rev"),
-        F.sum(F.when(F.col("rev").isNotNull(), F.col("quantity"))).alias("units"),
-        F.count("rev").alias("n_rev"),
-    )
-    joined = per_product.join(t.clean("products").select("product_id", "product_name", "cogs"), "product_id")
+    joined = product_line_totals(t).join(t.clean("products").select("product_id", "product_name", "cogs"), "product_id")
     profit = F.when((F.col("n_rev") > 0) & F.col("cogs").isNotNull(), F.col("rev") - F.col("cogs") * F.col("units"))
 
     def in_cents(money: str) -> Column:
@@ -480,19 +536,24 @@ ORDER BY return_percentage DESC
 """
 
 
-def product_return_rates(spark: SparkSession, source) -> DataFrame:
-    """Per product: line-and-shipment pairs, returned pairs and their percentage.
+@kept_sums("product_id", line_count=F.sum, total_returned=F.sum)
+def product_shipment_counts(t: Tables) -> DataFrame:
+    """Per product id: pairs of a line and a shipment of its order, and those returned.
 
     Shipments are counted per order first; each line then carries its
     order's counts, so no line-by-shipment product is materialised.
     """
-    t = Tables.of(spark, source)
     per_line = order_lines(t, order_columns=["order_id"]).join(shipment_rollup(t), "order_id")
-    per_product = per_line.groupBy("product_id").agg(
+    return per_line.groupBy("product_id").agg(
         F.sum("n_ship").alias("line_count"), F.sum("n_returned").alias("total_returned")
     )
+
+
+def product_return_rates(spark: SparkSession, source) -> DataFrame:
+    """Per product: line-and-shipment pairs, returned pairs and their percentage."""
+    t = Tables.of(spark, source)
     return (
-        per_product.join(t.clean("products").select("product_id", "product_name"), "product_id")
+        product_shipment_counts(t).join(t.clean("products").select("product_id", "product_name"), "product_id")
         .select(
             "product_id",
             "product_name",
@@ -521,12 +582,9 @@ def inactive_sellers(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, mo
     Uses NOT IN: one recent order with no seller makes the result empty.
     """
     t = Tables.of(spark, source)
-    recent = t.raw("order_headers").where(F.col("order_date") >= months_before(as_of, months))
+    recent = seller_order_counts(t).where(F.col("last_order_date") >= months_before(as_of, months))
     inactive = not_in(t.clean("sellers").select("seller_id"), "seller_id", recent, "seller_id")
-    per_seller = order_lines(t, order_columns=["order_id", "seller_id", "order_date"]).groupBy("seller_id").agg(
-        F.max("order_date").alias("last_sale_date"), F.max("rev").alias("largest")
-    )
-    return per_seller.join(inactive, "seller_id").select(
+    return seller_line_totals(t).join(inactive, "seller_id").select(
         "seller_id", "last_sale_date", as_double(F.col("largest")).alias("largest_line_amount")
     )
 
@@ -545,13 +603,11 @@ GROUP BY 1
 def customer_segments(spark: SparkSession, source, more_than: int = 5, returned_status: str = "returned") -> DataFrame:
     """Label full names 'Returning' or 'New' by their lines on returned orders."""
     t = Tables.of(spark, source)
-    per_customer = order_lines(t, order_columns=["order_id", "customer_id", "order_status"]).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"), count_if(F.col("order_status") == returned_status).alias("r")
-    )
     per_name = (
-        per_customer.join(t.clean("customers"), "customer_id")
+        customer_totals(t, returned_status)
+        .join(t.clean("customers"), "customer_id")
         .groupBy(full_name().alias("full_name"))
-        .agg(F.sum("n").alias("line_count"), F.sum("r").alias("total_return"))
+        .agg(F.sum("line_count").alias("line_count"), F.sum("returned_lines").alias("total_return"))
     )
     return per_name.withColumn(
         "segment", F.when(F.col("total_return") > more_than, F.lit("Returning")).otherwise(F.lit("New"))
@@ -574,7 +630,7 @@ def top_customers_by_state(spark: SparkSession, source, n: int = 5) -> DataFrame
     """Within each state, full names with the most lines: the top ``n`` dense ranks."""
     t = Tables.of(spark, source)
     per_name = (
-        _customer_totals(t)
+        customer_totals(t)
         .join(t.clean("customers"), "customer_id")
         .groupBy("state", full_name().alias("full_name"))
         .agg(F.sum("line_count").alias("line_count"), F.sum("rev").alias("rev"))
@@ -597,24 +653,29 @@ GROUP BY s.shipping_providers
 """
 
 
-def shipping_provider_revenue(spark: SparkSession, source) -> DataFrame:
-    """Per carrier: line-and-shipment pairs, their revenue, and mean days to return.
+@kept_sums("shipping_providers", line_count=F.sum, rev=F.sum, day_sum=F.sum, day_n=F.sum)
+def carrier_totals(t: Tables) -> DataFrame:
+    """Per carrier: line-and-shipment pairs, their revenue, and days to return with the number of pairs that have them.
 
     Lines are summed per order first; each shipment then stands for as many
     pairs as its order has lines.
     """
-    t = Tables.of(spark, source)
     per_order = order_rollup(t).join(t.clean("order_headers", ["order_id"]), "order_id")
     pairs = t.clean("shipments").join(per_order, "order_id")
     days = F.datediff("return_date", "shipping_date")
     both = F.col("return_date").isNotNull() & F.col("shipping_date").isNotNull()
-    agg = pairs.groupBy("shipping_providers").agg(
+    return pairs.groupBy("shipping_providers").agg(
         F.sum("n_lines").alias("line_count"),
         F.sum("rev").alias("rev"),
         F.sum(F.when(both, days * F.col("n_lines"))).alias("day_sum"),
         F.sum(F.when(both, F.col("n_lines"))).alias("day_n"),
     )
-    return agg.select(
+
+
+def shipping_provider_revenue(spark: SparkSession, source) -> DataFrame:
+    """Per carrier: line-and-shipment pairs, their revenue, and mean days to return."""
+    t = Tables.of(spark, source)
+    return carrier_totals(t).select(
         "shipping_providers",
         "line_count",
         as_double(F.col("rev")).alias("total_revenue"),
@@ -646,14 +707,9 @@ LIMIT 10
 """
 
 
-def revenue_decline(spark: SparkSession, source, base_year: int = 2022, year: int = 2023, n: int = 10) -> DataFrame:
-    """Shipped products whose revenue fell from ``base_year`` to ``year``; the ``n`` smallest declines.
-
-    Each line counts once per shipment of its order.  The ratio is rounded
-    half away from zero on exact integers, since the rounded value decides
-    which products make the list.
-    """
-    t = Tables.of(spark, source)
+@kept_sums("product_id", base=F.sum, later=F.sum)
+def shipped_revenue_of_years(t: Tables, base_year: int = 2022, year: int = 2023) -> DataFrame:
+    """Per product id: revenue of the two years, each line counted once per shipment of its order."""
     lo, hi = min(base_year, year), max(base_year, year)
     orders = t.clean("order_headers", ["order_id", "order_date"]).where(
         (F.col("order_date") >= F.lit(f"{lo}-01-01").cast("date")) & (F.col("order_date") < F.lit(f"{hi + 1}-01-01").cast("date"))
@@ -664,9 +720,21 @@ def revenue_decline(spark: SparkSession, source, base_year: int = 2022, year: in
         .withColumn("w", F.col("rev") * F.col("n_ship"))
     )
     yr = F.year("order_date")
+    return weighted.groupBy("product_id").agg(
+        F.sum(F.when(yr == base_year, F.col("w"))).alias("base"), F.sum(F.when(yr == year, F.col("w"))).alias("later")
+    )
+
+
+def revenue_decline(spark: SparkSession, source, base_year: int = 2022, year: int = 2023, n: int = 10) -> DataFrame:
+    """Shipped products whose revenue fell from ``base_year`` to ``year``; the ``n`` smallest declines.
+
+    Each line counts once per shipment of its order.  The ratio is rounded
+    half away from zero on exact integers, since the rounded value decides
+    which products make the list.
+    """
+    t = Tables.of(spark, source)
     per_product = (
-        weighted.groupBy("product_id")
-        .agg(F.sum(F.when(yr == base_year, F.col("w"))).alias("base"), F.sum(F.when(yr == year, F.col("w"))).alias("later"))
+        shipped_revenue_of_years(t, base_year, year)
         .join(t.clean("products").select("product_id"), "product_id", "left_semi")
         .where(F.col("base").isNotNull() & F.col("later").isNotNull() & (F.col("base") > F.col("later")))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.schemas import SIDE_TABLES, TABLES
@@ -30,15 +32,17 @@ class Tables:
 
     ``raw(name)`` is the table as stored; ``clean(name)`` its distinct rows.
     Reusing the same DataFrame objects lets Spark reuse exchanges when a
-    table appears twice in one plan.  With ``distinct`` the given frames hold
-    no repeated rows, so none are looked for.
+    table appears twice in one plan.  ``distinct`` names tables whose frames
+    hold no repeated rows, so none are looked for.  ``sums`` holds ready-made partial
+    sums over these tables by name (see :mod:`marketlens.operators.kept_sums`).
     """
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, folder: str | None = None,
-                 distinct: bool = False):
+                 distinct: Iterable[str] = (), sums: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self.distinct = distinct
+        self.distinct = frozenset(distinct)
+        self.sums: dict[str, DataFrame] = dict(sums or {})
         self._raw: dict[str, DataFrame] = dict(frames or {})
         self._clean: dict[str, dict[tuple, DataFrame]] = {}
 
@@ -75,7 +79,7 @@ class Tables:
             df = self.raw(name)
             if columns:
                 df = df.select(*cols)
-            self._clean[name][cols, cluster_by] = df if spec.unique or self.distinct else distinct_rows(df, cluster_by)
+            self._clean[name][cols, cluster_by] = df if spec.unique or name in self.distinct else distinct_rows(df, cluster_by)
         return self._clean[name][cols, cluster_by]
 
     def replaced(self, **frames: DataFrame) -> "Tables":
@@ -83,3 +87,7 @@ class Tables:
         names = set(TABLES) if self.folder is not None else set(self._raw)
         merged = {n: (frames[n] if n in frames else self.raw(n)) for n in names | set(frames)}
         return Tables(self.spark, merged)
+
+    def with_sums(self, sums: dict[str, DataFrame]) -> "Tables":
+        """The same tables with ready-made partial sums over them."""
+        return Tables(self.spark, self._raw, self.folder, self.distinct, sums)
