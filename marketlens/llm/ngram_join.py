@@ -302,7 +302,14 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80, work_dir:
     units = _units(spark.read.parquet(f"{work_dir}/shared"), sets.select("set_key", "n_shingles"))
 
     wanted = units.join(sets, "set_key").select(F.col("doc_id").alias("id"), "set_key", "copies", "units")
-    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "set_key", "copies", "units")
+    wanted.write.parquet(f"{work_dir}/wanted")
+    wanted = spark.read.parquet(f"{work_dir}/wanted")
+    # Most texts are in no block. The ids of those that are take little room by themselves, so Spark can
+    # broadcast them and shuffle no other texts.
+    wanted.select("id").write.parquet(f"{work_dir}/wanted_ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    texts = rows.join(spark.read.parquet(f"{work_dir}/wanted_ids"), same_id, "left_semi")
+    texts = texts.join(wanted, same_id).select("text", "set_key", "copies", "units")
     blocks = texts.mapInArrow(partial(_unit_rows, words=words), UNIT_ROWS)
     blocks = blocks.repartition("unit").sortWithinPartitions("unit", "query", "set_key")
     blocks.mapInArrow(partial(_links, percent=percent), LINKS).write.parquet(f"{work_dir}/links")
