@@ -22,8 +22,8 @@ PIECES = "doc_id long, start long, doc_tokens long, length int, ids binary"
 PIECE_TYPES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("length", pa.int32()), ("ids", pa.binary())]
 )
-#: Bytes of ids in an output batch.
-BATCH_BYTES = 8_000_000
+#: Bytes of ids in an output batch, about. Worker and executor hold several copies of one.
+BATCH_BYTES = 1_000_000
 
 
 def piece_lengths(n_tokens: int, context: int) -> list[int]:

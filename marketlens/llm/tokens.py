@@ -12,6 +12,7 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: The characters that count as white space in the tokenizer's own split pattern.
@@ -55,6 +56,7 @@ class TextEncoder:
     def forget_rare(self) -> None:
         """Free most of the memory at the end of a task, as the worker process may go on to other work."""
         self.known = dict(islice(self.known.items(), KEPT_PIECES))
+        pa.default_memory_pool().release_unused()
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))

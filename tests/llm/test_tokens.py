@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -99,3 +100,11 @@ def test_long_pieces_are_not_remembered():
     text = " ".join(f"文字{i}" * 40 for i in range(50))
     assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     assert max(map(len, encoder.known), default=0) <= tokens.REMEMBERED_CHARS
+
+
+def test_packing_hands_over_small_batches():
+    texts = [f"Text {i} is made up: " + "word " * 1000 for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(2000), pa.int64()), "text": texts})
+    cut = list(packing._pieces(iter([batch]), open(FILE, encoding="utf-8").read(), 1024, 0))
+    assert sum(out.column(3).to_numpy().sum() for out in cut) > 2_000_000
+    assert max(out.nbytes for out in cut) < 2_000_000
