@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans.common import DEFAULT_AS_OF, lines
 from marketlens.session import output_dir
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, distinct_rows
 
 OPEN_STATUS = "Inprogress"
 # Outcomes of orders dated from this day on are held out from training.
@@ -62,10 +62,11 @@ def order_line_inputs(t: Tables) -> DataFrame:
     orders = t.clean("order_headers").join(shipped, "order_id", "left").join(_sessions(t), "order_id", "left")
     products = t.clean("products").select("product_id", "category_id", F.col("price").alias("list_price"))
     price = F.coalesce("price_per_unit", "list_price", F.lit(0)).cast("double")
+    # Lines get their product on the way to their order, while they have few columns.
+    sold = t.raw("order_items").where(F.col("order_id").isNotNull()).join(products, "product_id", "left")
     return (
-        lines(t)
+        distinct_rows(sold, "order_id")
         .join(orders, "order_id")
-        .join(products, "product_id", "left")
         .select(
             "order_item_id",
             "order_id",
@@ -81,6 +82,11 @@ def order_line_inputs(t: Tables) -> DataFrame:
     )
 
 
+def with_vector(inputs: DataFrame) -> DataFrame:
+    """``inputs`` with its ``FEATURES`` as one vector."""
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(inputs)
+
+
 @dataclass
 class ReturnModel:
     """A fitted return model: past rates per key, mean behaviour for gaps, and the regression."""
@@ -91,21 +97,23 @@ class ReturnModel:
     regression: LogisticRegressionModel | None
 
     def inputs(self, df: DataFrame, weight: float = 50.0) -> DataFrame:
-        """Add the smoothed past rates and fill what was not recorded with its mean."""
+        """Add the smoothed past rates and fill what was not recorded with its mean: all of ``FEATURES``."""
         out = df.withColumn("no_session", F.col("option_changes").isNull().cast("double")).fillna(self.usual)
         for key in RATE_KEYS:
-            out = out.join(self.rates[key], key, "left").withColumn(
+            # The category table has a fixed, small number of rows.
+            rates = F.broadcast(self.rates[key]) if key == "category_id" else self.rates[key]
+            out = out.join(rates, key, "left").withColumn(
                 f"{key}_rate",
                 (F.coalesce(f"_returned_{key}", F.lit(0)) + F.lit(weight * self.base_rate))
                 / (F.coalesce(f"_lines_{key}", F.lit(0)) + F.lit(weight)),
             )
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(out)
+        return out
 
     def score(self, df: DataFrame) -> DataFrame:
         """``df`` with a ``return_probability``; the base rate where there was nothing to learn from."""
         if self.regression is None:
             return df.withColumn("return_probability", F.lit(self.base_rate))
-        scored = self.regression.transform(self.inputs(df))
+        scored = self.regression.transform(with_vector(self.inputs(df)))
         return scored.withColumn("return_probability", vector_to_array("probability")[1])
 
 
@@ -114,7 +122,8 @@ def fit_return_model(past: DataFrame) -> ReturnModel:
 
     Return rates per product, seller, customer and category come from one
     half of the orders and the regression from the other half, so no line's
-    own outcome is among its inputs.
+    own outcome is among its inputs.  The regression reads its inputs several
+    times, so they are stored first.
     """
     half = F.pmod(F.xxhash64("order_id"), F.lit(2))
     counted, fitted = past.where(half == 0), past.where(half == 1)
@@ -133,7 +142,9 @@ def fit_return_model(past: DataFrame) -> ReturnModel:
     )
     if fitted.select("returned").distinct().count() == 2:
         regression = LogisticRegression(labelCol="returned", maxIter=50, regParam=1e-4)
-        model.regression = regression.fit(model.inputs(fitted))
+        path = output_dir(past.sparkSession, "return_model_inputs")
+        model.inputs(fitted).select("returned", *FEATURES).write.option("compression", "zstd").parquet(path)
+        model.regression = regression.fit(with_vector(past.sparkSession.read.parquet(path)))
     return model
 
 
@@ -148,7 +159,7 @@ def return_risk_scoring(spark: SparkSession, source, held_out_from: str = HELD_O
     """
     t = Tables.of(spark, source)
     folder = output_dir(spark, "return_risk_scoring")
-    order_line_inputs(t).write.parquet(f"{folder}/inputs")
+    order_line_inputs(t).write.option("compression", "zstd").parquet(f"{folder}/inputs")
     stored = spark.read.parquet(f"{folder}/inputs")
     known = ~F.col("is_open") & F.col("returned").isNotNull()
     held_out = known & (F.col("order_date") >= F.to_date(F.lit(held_out_from)))

@@ -120,3 +120,15 @@ def test_return_scoring_covers_odd_tables(spark, data_root):
     rows = models.return_risk_scoring(spark, f"{data_root}/odd").collect()
     assert len({r.order_item_id for r in rows}) == len(rows) > 0
     assert all(0 <= r.return_probability <= 1 for r in rows)
+
+
+def test_return_model_learns_from_stored_inputs(spark, monkeypatch):
+    seen = []
+    fit = models.LogisticRegression.fit
+    monkeypatch.setattr(models.LogisticRegression, "fit", lambda self, df: seen.append(df) or fit(self, df))
+    past = spark.range(200).selectExpr(
+        "id AS order_id", *[f"id % {n} AS {key}" for n, key in enumerate(models.RATE_KEYS, 3)], "1D AS log_price",
+        "1D AS quantity", "1D AS discount", *[f"1D AS {name}" for name in models.BEHAVIOUR[:-1]], "CAST(id % 7 = 0 AS INT) AS returned",
+    )
+    models.fit_return_model(past)
+    assert "Join" not in seen[0]._jdf.queryExecution().toString()  # it reads them several times
